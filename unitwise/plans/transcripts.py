@@ -22,7 +22,7 @@ from unitwise.functions import (
     term_label,
 )
 from unitwise.rules import DEFAULT_CALENDAR, HOME_MAJOR_CODES, SESSIONS, SUMMER_SESSIONS, TermCalendar
-from unitwise.sources.tables import read_table
+from unitwise.sources.tables import publish_table, read_table
 
 
 def clean_transcript(raw: DataFrame) -> DataFrame:
@@ -222,3 +222,166 @@ SELECT term, year, quarter, CAST(year AS VARCHAR) || suffix AS label,
   term % 100 IN (25, 39, 51, 76) AS is_summer
 FROM s
 """
+
+
+# ---------------------------------------------------------------- student and row reports
+
+
+def student_first_row(transcript: DataFrame) -> DataFrame:
+    """One attribute row per student: the first by degterm (nulls last), then row_no."""
+    from unitwise.operators.ordering import first_per_key
+
+    return first_per_key(
+        transcript, ["id"], first_row_key(), ["row_no", "degterm", "degmajor", "majcd", "pascd"]
+    )
+
+
+# Columns that define a copy of an extract row: all but the line number and the pull time.
+COPY_KEY_EXCLUDED = ("row_no", "pulled_at")
+
+
+def duplicate_enrollments(raw: DataFrame) -> DataFrame:
+    """Rows that repeat an earlier row in every column but the line number and pull time.
+
+    Values are compared exactly as extracted (no trimming), nulls equal to nulls.
+    """
+    from unitwise.operators.ordering import repeated_rows
+
+    keys = [c for c in raw.columns if c not in COPY_KEY_EXCLUDED]
+    rep = repeated_rows(raw.select("row_no", *keys), keys, "row_no")
+    return rep.select("row_no", F.col("first_order").alias("first_row_no"), "occurrence")
+
+
+def course_repeats(transcript: DataFrame) -> DataFrame:
+    """Enrollments and distinct terms per student and course."""
+    return transcript.groupBy("id", "course").agg(
+        F.count(F.lit(1)).alias("times"), F.count_distinct("term").alias("terms")
+    )
+
+
+def grade_frequencies(transcript: DataFrame, all_label: str = "ALL") -> DataFrame:
+    """Rows per (course, grade), plus each grade's total over all courses under ``all_label``."""
+    g = transcript.groupingSets([["course", "grade"], ["grade"]], "course", "grade").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("course").alias("_all")
+    )
+    return g.select(
+        F.when(F.col("_all") == 1, F.lit(all_label)).otherwise(F.col("course")).alias("course"), "grade", "n"
+    )
+
+
+def distinct_students_per_course(transcript: DataFrame) -> DataFrame:
+    """Exact distinct students and enrollments per course and academic year."""
+    return transcript.groupBy("course", academic_year_label("term").alias("c_ay")).agg(
+        F.count_distinct("id").alias("students"), F.count(F.lit(1)).alias("enrollments")
+    )
+
+
+VALID_SESSIONS = (3, 14, 25, 39, 51, 76, 92)
+REQUIRED_COLUMNS = ("row_no", "id", "term", "coursecode")
+
+
+def ingest_checks(raw: DataFrame) -> DataFrame:
+    """Cleaned rows with ``reject_reason``: the first failed check, or null for a valid row."""
+    reason = F.lit(None).cast("string")
+    checks = [(F.col(c).isNull(), f"missing_{c}") for c in REQUIRED_COLUMNS]
+    checks.append((~session_of("term").isin(*VALID_SESSIONS), "bad_term_session"))
+    for cond, label in reversed(checks):
+        reason = F.when(cond, F.lit(label)).otherwise(reason)
+    return clean_transcript(raw).withColumn("reject_reason", reason)
+
+
+def ingest_transcript(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the cleaned enrollment table and the quarantine; return both, read back.
+
+    Rerunning with the same ``out_dir`` after a stop reuses what was committed and writes
+    the rest, so the tables never hold a row twice.
+    """
+    checked = ingest_checks(raw)
+    clean = publish_table(checked.where("reject_reason IS NULL").drop("reject_reason"), f"{out_dir}/enrollments")
+    quarantine = publish_table(checked.where("reject_reason IS NOT NULL"), f"{out_dir}/quarantine")
+    return clean, quarantine
+
+
+def run_transcript_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from unitwise.session import new_run_dir
+
+    clean, _ = ingest_transcript(read_table(spark, tables_dir, "transcript"), new_run_dir(spark, "transcript_ingest"))
+    return clean
+
+
+def run_student_first_row(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return student_first_row(load_transcript(spark, tables_dir))
+
+
+def run_duplicate_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return duplicate_enrollments(read_table(spark, tables_dir, "transcript"))
+
+
+def run_course_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return course_repeats(load_transcript(spark, tables_dir))
+
+
+def run_grade_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return grade_frequencies(load_transcript(spark, tables_dir))
+
+
+def run_distinct_students_per_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return distinct_students_per_course(load_transcript(spark, tables_dir))
+
+
+_COURSE = "nullif(concat_ws('', nullif(trim(deptname), ''), nullif(trim(coursenumber), '')), '')"
+_AY = """CASE WHEN (CASE WHEN term % 100 = 92 THEN term // 100
+  WHEN term % 100 IN (3, 14, 25, 39, 51, 76) THEN term // 100 - 1 END) BETWEEN 1965 AND 2050
+  THEN 'AY' || lpad(CAST((CASE WHEN term % 100 = 92 THEN term // 100 ELSE term // 100 - 1 END) % 100 AS VARCHAR), 2, '0')
+  || '-' || lpad(CAST((CASE WHEN term % 100 = 92 THEN term // 100 + 1 ELSE term // 100 END) % 100 AS VARCHAR), 2, '0') END"""
+
+STUDENT_FIRST_ROW_SQL = """
+WITH r AS (
+  SELECT id, row_no, degterm, nullif(trim(degmajor), '') AS degmajor, nullif(trim(majcd), '') AS majcd,
+    nullif(trim(pascd), '') AS pascd,
+    row_number() OVER (PARTITION BY id ORDER BY degterm NULLS LAST, row_no) AS k
+  FROM transcript
+)
+SELECT id, row_no, degterm, degmajor, majcd, pascd FROM r WHERE k = 1
+"""
+
+DUPLICATE_ENROLLMENTS_SQL = """
+WITH r AS (
+  SELECT row_no,
+    min(row_no) OVER g AS first_row_no,
+    CAST(row_number() OVER (g ORDER BY row_no) AS INTEGER) AS occurrence
+  FROM transcript
+  WINDOW g AS (PARTITION BY id, majcd, majcd2, majcd3, firstregtermcd, sex, pascd, ethnic_intl,
+    firstgeneration, lowincome, term, coursecode, deptname, coursenumber, units, grade, degterm,
+    degmajor, degreepostedsw)
+)
+SELECT * FROM r WHERE occurrence > 1
+"""
+
+COURSE_REPEATS_SQL = f"""
+SELECT id, {_COURSE} AS course, count(*) AS times, count(DISTINCT term) AS terms FROM transcript GROUP BY 1, 2
+"""
+
+GRADE_FREQUENCIES_SQL = f"""
+WITH r AS (SELECT {_COURSE} AS course, nullif(trim(grade), '') AS grade FROM transcript)
+SELECT course, grade, count(*) AS n FROM r GROUP BY 1, 2
+UNION ALL
+SELECT 'ALL', grade, count(*) FROM r GROUP BY 2
+"""
+
+DISTINCT_STUDENTS_PER_COURSE_SQL = f"""
+SELECT {_COURSE} AS course, {_AY} AS c_ay, count(DISTINCT id) AS students, count(*) AS enrollments
+FROM transcript GROUP BY 1, 2
+"""
+
+TRANSCRIPT_INGEST_SQL = """
+SELECT row_no, id, nullif(trim(majcd), '') AS majcd, nullif(trim(majcd2), '') AS majcd2,
+  nullif(trim(majcd3), '') AS majcd3, firstregtermcd, nullif(trim(sex), '') AS sex,
+  nullif(trim(pascd), '') AS pascd, nullif(trim(ethnic_intl), '') AS ethnic_intl, firstgeneration,
+  lowincome, term, coursecode, nullif(trim(deptname), '') AS deptname,
+  nullif(trim(coursenumber), '') AS coursenumber, units, nullif(trim(grade), '') AS grade, degterm,
+  nullif(trim(degmajor), '') AS degmajor, degreepostedsw, pulled_at
+FROM transcript
+WHERE row_no IS NOT NULL AND id IS NOT NULL AND term IS NOT NULL AND coursecode IS NOT NULL
+  AND term % 100 IN (3, 14, 25, 39, 51, 76, 92)
+"""
