@@ -19,7 +19,7 @@ from unitwise.plans.cohorts import gateway_row, in_group, is_elective
 from unitwise.plans.transcripts import first_row_key, load_transcript
 from unitwise.rules import DEFAULT_POLICY, FINISHED_AE, FINISHED_ME, CohortRule, CreditPolicy
 from unitwise.sources.tables import publish_table
-from unitwise.session import new_run_dir
+from unitwise.session import child_dir, new_run_dir
 
 # Bin edges within this distance above a right-closed edge count as on the edge.
 EDGE_TOLERANCE = 1e-8
@@ -287,10 +287,8 @@ def project_share_report(transcript: DataFrame, out_dir: str | None = None) -> D
     (restartable, see :func:`publish_table`) and the written histogram is returned.
     """
     shares = project_share_of_electives(student_credit_profile(transcript))
-    if out_dir is None:
-        return share_histogram(shares)
-    shares = publish_table(shares, f"{out_dir}/student_share")
-    return publish_table(share_histogram(shares), f"{out_dir}/share_histogram")
+    shares = publish_table(shares, child_dir(out_dir, "student_share"))
+    return publish_table(share_histogram(shares), child_dir(out_dir, "share_histogram"))
 
 
 def run_project_share_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from unitwise.functions import (
     term_label,
 )
 from unitwise.rules import DEFAULT_CALENDAR, HOME_MAJOR_CODES, SESSIONS, SUMMER_SESSIONS, TermCalendar
+from unitwise.session import child_dir
 from unitwise.sources.tables import publish_table, read_table
 
 
@@ -290,15 +291,15 @@ def ingest_checks(raw: DataFrame) -> DataFrame:
     return clean_transcript(raw).withColumn("reject_reason", reason)
 
 
-def ingest_transcript(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def ingest_transcript(raw: DataFrame, out_dir: str | None) -> tuple[DataFrame, DataFrame]:
     """Write the cleaned enrollment table and the quarantine; return both, read back.
 
     Rerunning with the same ``out_dir`` after a stop reuses what was committed and writes
     the rest, so the tables never hold a row twice.
     """
     checked = ingest_checks(raw)
-    clean = publish_table(checked.where("reject_reason IS NULL").drop("reject_reason"), f"{out_dir}/enrollments")
-    quarantine = publish_table(checked.where("reject_reason IS NOT NULL"), f"{out_dir}/quarantine")
+    clean = publish_table(checked.where("reject_reason IS NULL").drop("reject_reason"), child_dir(out_dir, "enrollments"))
+    quarantine = publish_table(checked.where("reject_reason IS NOT NULL"), child_dir(out_dir, "quarantine"))
     return clean, quarantine
 
 

@@ -91,7 +91,7 @@ def completed_run(spark: SparkSession, table_dir: str) -> str | None:
 
 def publish_table(
     df: DataFrame,
-    table_dir: str,
+    table_dir: str | None,
     partition_by: list[str] | None = None,
     fmt: str = "parquet",
     **options: str,
@@ -100,8 +100,11 @@ def publish_table(
 
     Each attempt writes into its own new ``run-*`` folder; Spark's commit protocol marks a
     finished one with ``_SUCCESS``. A rerun after a stop reuses the finished run and never
-    appends, so no row is written twice; an unfinished attempt is left unread.
+    appends, so no row is written twice; an unfinished attempt is left unread. With no
+    ``table_dir`` the result is returned unwritten.
     """
+    if table_dir is None:
+        return df
     spark = df.sparkSession
     done = completed_run(spark, table_dir)
     if done is None:
