@@ -15,6 +15,7 @@ from unitwise.functions.text import (
     first_match,
     flip_name,
     normalize_key,
+    trim_ws,
 )
 
 __all__ = [
@@ -32,4 +33,5 @@ __all__ = [
     "safe_divide",
     "session_of",
     "term_label",
+    "trim_ws",
 ]

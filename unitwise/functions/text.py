@@ -13,6 +13,11 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trim_ws(c: str | Column) -> Column:
+    """Trim ASCII white space from both ends."""
+    return F.btrim(_col(c), F.lit(WHITESPACE))
+
+
 def clean_string(c: str | Column) -> Column:
     """Trim white space from both ends; an empty result becomes null."""
     return F.nullif(F.btrim(_col(c), F.lit(WHITESPACE)), F.lit(""))
