@@ -29,5 +29,11 @@ def safe_divide(a: str | Column, b: str | Column) -> Column:
     return F.try_divide(_col(a), _col(b))
 
 
+# Digits kept before rounding: sums and means of short decimals carry binary noise in the last
+# bits (3.925 may be stored as 3.9250000000000003), which would otherwise decide the tie.
+NOISE_DIGITS = 9
+
+
 def round_half_even(x: str | Column, digits: int = 2) -> Column:
-    return F.bround(_col(x), digits)
+    """Round to ``digits`` decimals, ties to the even digit, judging ties on the value's first nine decimals."""
+    return F.bround(F.bround(_col(x), NOISE_DIGITS), digits)
