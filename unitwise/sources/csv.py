@@ -84,4 +84,5 @@ def write_csv(
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a report written by :func:`write_csv` with its schema (``NA`` is null)."""
-    return spark.read.option("header", True).option("nullValue", MISSING_TEXT).schema(schema).csv(path)
+    reader = spark.read.option("header", True).option("nullValue", MISSING_TEXT).option("escape", '"')
+    return reader.schema(schema).csv(path)
