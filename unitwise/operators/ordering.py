@@ -33,16 +33,20 @@ def ordinal_within_group(
     """
     gk = F.struct(*[F.col(k) for k in keys]).alias("_gk")
     b = F.floor(F.col(order_col) / F.lit(bucket_width)).alias("_b")
-    local = Window.partitionBy("_gk", "_b")
+    # A 64-bit hash of the key leads the partition keys so that sorts compare one long before
+    # the full key (which still decides equality, so hash collisions cannot merge groups).
+    h = F.xxhash64(*[F.col(k) for k in keys]).alias("_h")
+    local = Window.partitionBy("_h", "_gk", "_b")
     staged = (
-        df.select("*", gk, b)
+        df.select("*", gk, b, h)
         .withColumn("_r", F.row_number().over(local.orderBy(order_col)))
         .withColumn("_n", F.count(F.lit(1)).over(local))
         .withColumn("_m", F.min(order_col).over(local))
     )
-    per_bucket = staged.where("_r = 1").select("_gk", "_b", "_n", "_m")
-    group = Window.partitionBy("_gk")
+    per_bucket = staged.where("_r = 1").select("_h", "_gk", "_b", "_n", "_m")
+    group = Window.partitionBy("_h", "_gk")
     offsets = per_bucket.select(
+        "_h",
         "_gk",
         "_b",
         F.coalesce(
@@ -50,7 +54,7 @@ def ordinal_within_group(
         ).alias("_off"),
         F.min("_m").over(group).alias("first_order"),
     )
-    joined = staged.join(offsets, ["_gk", "_b"])
+    joined = staged.join(offsets, ["_h", "_gk", "_b"])
     return joined.select(
         *df.columns, "first_order", (F.col("_off") + F.col("_r")).cast("int").alias("occurrence")
     )
