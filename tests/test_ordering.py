@@ -52,3 +52,18 @@ def test_occurrence_counts(spark):
     b = spark.createDataFrame([("B",), ("C",), ("D",)], "value string")
     got = {r["value"]: (r["n_a"], r["n_b"]) for r in occurrence_counts({"a": a, "b": b}).collect()}
     assert got == {"A": (2, 0), "B": (1, 1), "C": (0, 1), "D": (0, 1)}
+
+
+@pytest.mark.parametrize("spread", [1, 4, 64])
+def test_top_per_group_matches_brute_force(spark, spread):
+    from unitwise.operators.ordering import top_per_group
+
+    rnd = random.Random(7)
+    rows = [("hot" if rnd.random() < 0.4 else rnd.choice("abc"), rnd.randint(0, 20), i) for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = {(r["g"], r["rank"]): r["id"] for r in top_per_group(df, ["g"], [F.col("v").desc(), F.col("id")], 3, spread).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:3]
+        want.update({(g, i + 1): r[2] for i, r in enumerate(ranked)})
+    assert got == want

@@ -77,3 +77,20 @@ def occurrence_counts(lists: dict[str, DataFrame], value: str = "value") -> Data
         *[F.count(F.when(F.col("_list") == name, 1)).alias(f"n_{name}") for name in lists]
     )
     return agg
+
+
+def top_per_group(
+    df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int, spread: int = 64
+) -> DataFrame:
+    """The first ``k`` rows of each group by ``order`` (which must be a total order), with ``rank``.
+
+    Two passes keep a large group off a single task: each group is first cut to its top ``k``
+    within ``spread`` hash slices of the rows, and only those candidates (at most
+    ``k * spread`` per group) are ranked together.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread)))
+    first = Window.partitionBy(*group_cols, "_slice").orderBy(*order)
+    candidates = sliced.withColumn("_r", F.row_number().over(first)).where(F.col("_r") <= k)
+    final = Window.partitionBy(*group_cols).orderBy(*order)
+    ranked = candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= k)
+    return ranked.drop("_slice", "_r")

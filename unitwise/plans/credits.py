@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitwise.functions import academic_year_label, guarded_sum, safe_divide
+from unitwise.operators.ordering import top_per_group
 from unitwise.plans.cohorts import gateway_row, in_group, is_elective
 from unitwise.plans.transcripts import first_row_key, load_transcript
 from unitwise.rules import DEFAULT_POLICY, FINISHED_AE, FINISHED_ME, CohortRule, CreditPolicy
@@ -272,6 +273,21 @@ def run_share_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_histogram(project_share_of_electives(_profile(spark, tables_dir)))
 
 
+def top_project_shares(shares: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` students with the largest project share in each graduation year (ties by id).
+
+    The students whose transcripts are worth reading first; the limit is the report's purpose.
+    """
+    order = [F.col("share").desc(), F.col("id").asc()]
+    return top_per_group(shares, ["grad_ay"], order, k).select(
+        "grad_ay", "rank", "id", "pascd", "te_units", "proj_units", "share"
+    )
+
+
+def run_top_project_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return top_project_shares(project_share_of_electives(_profile(spark, tables_dir)))
+
+
 def run_share_overall_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_overall_mean(project_share_of_electives(_profile(spark, tables_dir)))
 
@@ -363,6 +379,13 @@ PROJECT_SHARE_OF_ELECTIVES_SQL = _profile_sql() + f"""
 SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL
 """
 
+TOP_PROJECT_SHARES_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
+    "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
+    """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY grad_ay ORDER BY share DESC, id) AS rank FROM s)
+SELECT grad_ay, rank, id, pascd, te_units, proj_units, share FROM r WHERE rank <= 10""",
+)
+
 ELECTIVE_TO_PROJECT_RATIO_SQL = _profile_sql() + f"""
 SELECT p.id, {ay_sql('p.degterm')} AS grad_ay, te.units - 11 AS te_adjusted, p.units - 3 AS proj_adjusted,
   (te.units - 11) / nullif(p.units - 3, 0) AS ratio
