@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = (
@@ -33,6 +34,8 @@ def _norm(v):
         if v.is_integer():
             return int(v)
         return round(v, 6)
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, (list, tuple)):

@@ -174,6 +174,8 @@ def read_workbooks(spark: SparkSession, root: str, pattern: str = "*.xlsx") -> D
 
 def sheet_table(rows: DataFrame, sheet: str, header_row: int, footer_rows: int = 0) -> DataFrame:
     """Body rows of one sheet: below ``header_row`` and above the last ``footer_rows`` rows of each file."""
-    one = rows.where(F.col("sheet") == sheet)
-    last = F.max("row_no").over(Window.partitionBy("path", "sheet"))
-    return one.where((F.col("row_no") > header_row) & (F.col("row_no") <= last - footer_rows))
+    one = rows.where(F.col("sheet") == sheet).withColumn(
+        "_last", F.max("row_no").over(Window.partitionBy("path", "sheet"))
+    )
+    body = (F.col("row_no") > header_row) & (F.col("row_no") <= F.col("_last") - footer_rows)
+    return one.where(body).drop("_last")
