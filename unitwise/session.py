@@ -12,7 +12,13 @@ log = logging.getLogger(__name__)
 
 
 def build_session(master: str | None = None, app_name: str = "unitwise", **conf: str) -> SparkSession:
-    """SparkSession with adaptive execution on (runtime coalescing and skew-join splitting)."""
+    """SparkSession with adaptive execution on (runtime coalescing and skew-join splitting).
+
+    Shuffles are cut into partitions of about 128 MB after each stage, whatever the initial
+    ``spark.sql.shuffle.partitions``: set that high for large inputs (a few thousand for
+    tens of terabytes) and adaptive execution merges the small ones. Skewed join partitions
+    are split at run time.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -20,6 +26,8 @@ def build_session(master: str | None = None, app_name: str = "unitwise", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
