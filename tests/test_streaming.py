@@ -48,3 +48,4 @@ def test_replayed_batch_writes_nothing(spark, scratch):
     assert _totals(read_summary(spark, scratch)) == {(202114, "MATH"): (2, 8.0)}
     upsert_summary(later, 1, scratch)
     assert _totals(read_summary(spark, scratch)) == {(202114, "MATH"): (5, 20.0)}
+
