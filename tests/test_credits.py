@@ -70,3 +70,19 @@ def test_gateway_cohort_keeps_whole_transcripts(spark):
     got = gateway_cohort(t)
     assert got.count() == len(_student(1, te_extra=TE_A)) + 1
     assert {r["id"] for r in got.select("id").collect()} == {1}
+
+
+def test_population_rows_by_title_and_window(spark):
+    from pyspark.sql import functions as F
+
+    from unitwise.plans.cohorts import population_rows
+
+    rows = _student(1, te_extra=TE_A) + _student(5, degterm=202092) + [(9, "ENGRMAE", "189", 4.0, 201914, "2", 18000)]
+    t = _transcript(spark, rows).withColumn(
+        "degmajcd", F.when(F.col("id") == 9, F.lit(None)).otherwise(F.lit("Mechanical Engineering"))
+    )
+    mech = population_rows(t, courses=("ENGRMAE189",), excluded_majors=None, title_pattern="aero|mech")
+    assert sorted({r["id"] for r in mech.collect()}) == [1, 5]
+    window = population_rows(t, courses=("ENGRMAE189",), excluded_majors=None, degterm_window=(201414, 202076))
+    assert sorted({r["id"] for r in window.collect()}) == [1, 9]
+    assert population_rows(t).count() == 0          # every row here is a department major

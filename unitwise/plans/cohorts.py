@@ -59,15 +59,29 @@ def gateway_cohort(transcript: DataFrame, rule: CohortRule = FINISHED_ME) -> Dat
 
 def population_rows(
     transcript: DataFrame,
-    courses: tuple[str, ...] = ("ENGRMAE189", "ENGRMAE93"),
-    excluded_majors: tuple[str, ...] = DEPARTMENT_MAJORS,
+    courses: tuple[str, ...] | None = ("ENGRMAE189", "ENGRMAE93"),
+    excluded_majors: tuple[str, ...] | None = DEPARTMENT_MAJORS,
+    title_pattern: str | None = None,
+    degterm_window: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Rows of the given courses taken by non-majors, chosen row by row; null majors are dropped."""
-    return transcript.where(
-        F.col("course").isin(*courses)
-        & F.col("majcd").isNotNull()
-        & ~F.col("majcd").isin(*excluded_majors)
-    )
+    """Rows of the given courses taken by a population chosen row by row (never per student).
+
+    The population is any combination of: major code not in ``excluded_majors`` (a null or
+    blank code is dropped); degree-major title matching ``title_pattern`` case-insensitively
+    (needs the ``degmajcd`` title column of the enriched transcript; a null title is
+    dropped); degree term inside the inclusive ``degterm_window``. ``courses=None`` keeps
+    every course.
+    """
+    keep = F.lit(True)
+    if courses is not None:
+        keep = keep & F.col("course").isin(*courses)
+    if excluded_majors is not None:
+        keep = keep & F.col("majcd").isNotNull() & ~F.col("majcd").isin(*excluded_majors)
+    if title_pattern is not None:
+        keep = keep & F.col("degmajcd").rlike("(?i)" + title_pattern)
+    if degterm_window is not None:
+        keep = keep & F.col("degterm").between(*degterm_window)
+    return transcript.where(F.coalesce(keep, F.lit(False)))
 
 
 def project_enrollments(
