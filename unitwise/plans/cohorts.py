@@ -13,7 +13,6 @@ from unitwise.rules import (
     DEPARTMENT_MAJORS,
     ELECTIVE_STRINGS,
     FINISHED_ME,
-    LD_PROJECT,
     UD_PROJECT,
     UD_PROJECT_NARROW,
     CohortRule,
@@ -117,9 +116,6 @@ def elective_course_match(transcript: DataFrame, electives: Iterable[str] = ELEC
     )
 
 
-DEFAULT_DRILLDOWN_IDS: tuple[int, ...] = ()
-
-
 def run_gateway_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = load_transcript(spark, tables_dir)
     return gateway_cohort(t).select("row_no", "id", "term", "course", "units", "degterm")
@@ -156,8 +152,6 @@ def run_elective_course_match(spark: SparkSession, tables_dir: str) -> DataFrame
     return elective_course_match(load_transcript(spark, tables_dir))
 
 
-GROUPS = {"ud": UD_PROJECT, "ld": LD_PROJECT}
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _COURSE_EXPR = "nullif(concat_ws('', nullif(trim(deptname), ''), nullif(trim(coursenumber), '')), '')"

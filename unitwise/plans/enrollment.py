@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitwise.functions import academic_year_label, guarded_sum, session_of
-from unitwise.operators.series import apply_overrides, corrections_frame, fill_gaps, term_spine
+from unitwise.operators.series import apply_overrides, fill_gaps, term_spine
 from unitwise.plans.cohorts import in_group
 from unitwise.plans.transcripts import load_transcript
 from unitwise.rules import LD_PROJECT, SUMMER_SESSIONS, UD_PROJECT, CourseGroup
@@ -200,10 +200,6 @@ def run_signed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return signed_counts(load_transcript(spark, tables_dir))
 
 
-def with_corrections(spark: SparkSession, corrections: Sequence[tuple[str, int, int]]) -> DataFrame:
-    return corrections_frame(spark, corrections)
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _T = """t AS (
