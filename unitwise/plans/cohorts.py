@@ -131,23 +131,6 @@ def run_project_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return project_enrollments(t).select("row_no", "id", "course", "coursecode", "term", "units", "is_narrow")
 
 
-def run_student_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drill-down of the students whose project share is highest in each graduation year.
-
-    The ids are chosen by Spark from the data (top student per year by share), so the job
-    reads the whole transcript; callers with their own id list use :func:`student_drilldown`.
-    """
-    from unitwise.plans.credits import project_share_of_electives, student_credit_profile
-
-    t = load_transcript(spark, tables_dir)
-    share = project_share_of_electives(student_credit_profile(t))
-    top = share.groupBy("grad_ay").agg(
-        F.max_by("id", F.struct("share", (-F.col("id")).alias("tie"))).alias("id")
-    ).select("id")
-    rows = t.join(top, "id", "left_semi").where(is_elective())
-    return rows.select("row_no", "id", "term", "course", "units", clean_string("grade").alias("grade"))
-
-
 def run_elective_course_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elective_course_match(load_transcript(spark, tables_dir))
 

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from unitwise.functions import academic_year_label, guarded_sum, safe_divide
 from unitwise.operators.ordering import top_per_group
+from unitwise.functions import clean_string
 from unitwise.plans.cohorts import gateway_row, in_group, is_elective
 from unitwise.plans.transcripts import first_row_key, load_transcript
-from unitwise.rules import DEFAULT_POLICY, FINISHED_AE, FINISHED_ME, CohortRule, CreditPolicy
+from unitwise.rules import DEFAULT_POLICY, ELECTIVE_STRINGS, FINISHED_AE, FINISHED_ME, CohortRule, CreditPolicy
 from unitwise.sources.tables import publish_table
 from unitwise.session import child_dir, new_run_dir
 
@@ -288,6 +289,21 @@ def run_top_project_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_project_shares(project_share_of_electives(_profile(spark, tables_dir)))
 
 
+def run_student_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Drill-down of the students whose project share is highest in each graduation year.
+
+    The ids are chosen by Spark from the data (top student per year by share), so the job
+    reads the whole transcript; callers with their own id list use :func:`student_drilldown`.
+    """
+    t = load_transcript(spark, tables_dir)
+    share = project_share_of_electives(student_credit_profile(t))
+    top = share.groupBy("grad_ay").agg(
+        F.max_by("id", F.struct("share", (-F.col("id")).alias("tie"))).alias("id")
+    ).select("id")
+    rows = t.join(top, "id", "left_semi").where(is_elective())
+    return rows.select("row_no", "id", "term", "course", "units", clean_string("grade").alias("grade"))
+
+
 def run_share_overall_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_overall_mean(project_share_of_electives(_profile(spark, tables_dir)))
 
@@ -386,6 +402,17 @@ r AS (SELECT *, row_number() OVER (PARTITION BY grad_ay ORDER BY share DESC, id)
 SELECT grad_ay, rank, id, pascd, te_units, proj_units, share FROM r WHERE rank <= 10""",
 )
 
+STUDENT_DRILLDOWN_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
+    "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
+    """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL),
+top AS (SELECT id FROM (SELECT id, row_number() OVER (PARTITION BY grad_ay ORDER BY share DESC, id) AS r FROM s)
+        WHERE r = 1),
+tr AS (SELECT row_no, id, term, units, nullif(trim(grade), '') AS grade,
+         nullif(concat_ws('', nullif(trim(deptname), ''), nullif(trim(coursenumber), '')), '') AS course FROM transcript)
+SELECT row_no, id, term, course, units, grade FROM tr
+WHERE id IN (SELECT id FROM top) AND regexp_matches(course, '""" + "|".join(ELECTIVE_STRINGS) + """')""",
+)
+
 ELECTIVE_TO_PROJECT_RATIO_SQL = _profile_sql() + f"""
 SELECT p.id, {ay_sql('p.degterm')} AS grad_ay, te.units - 11 AS te_adjusted, p.units - 3 AS proj_adjusted,
   (te.units - 11) / nullif(p.units - 3, 0) AS ratio
