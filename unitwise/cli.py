@@ -17,7 +17,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 import unitwise.plans
-from unitwise.session import build_session
+from unitwise.session import build_session, size_shuffle_partitions
 
 Runner = Callable[[SparkSession, str], DataFrame]
 
@@ -49,6 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.analysis not in registry or not args.tables or not args.out:
         parser.error("give a known analysis, --tables and --out")
     spark = build_session(args.master)
+    size_shuffle_partitions(spark, args.tables)
     result = registry[args.analysis](spark, args.tables)
     writer = result.write.mode("errorifexists")
     if args.format == "csv":

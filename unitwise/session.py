@@ -66,3 +66,25 @@ def new_run_dir(spark: SparkSession, job: str) -> str | None:
 def child_dir(parent: str | None, name: str) -> str | None:
     """``parent/name``, or None when there is no parent folder."""
     return None if parent is None else f"{parent.rstrip('/')}/{name}"
+
+
+def input_bytes(spark: SparkSession, path: str) -> int:
+    """Bytes stored under ``path`` (a file or a folder), as the file system reports them."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def size_shuffle_partitions(
+    spark: SparkSession, path: str, target_bytes: int = 128 << 20, expansion: float = 4.0, minimum: int = 200
+) -> int:
+    """Set the initial shuffle partitions from the input size and return the number.
+
+    Columnar files grow several times once decoded into rows (``expansion``); the initial
+    count aims at ``target_bytes`` per partition so no task has to spill much, and adaptive
+    execution merges partitions that turn out smaller. Never below ``minimum``.
+    """
+    n = max(minimum, int(input_bytes(spark, path) * expansion // target_bytes) + 1)
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n
