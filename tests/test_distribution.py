@@ -85,3 +85,16 @@ def test_column_percent_sums_to_100(spark):
     counts = spark.createDataFrame([("2", True, 1), ("3", True, 2), ("2", False, 3)], "pascd string, home boolean, n long")
     got = {(r["pascd"], r["home"]): r["pct"] for r in column_percent(counts, "pascd", "home").collect()}
     assert got == {("2", True): 33.33, ("3", True): 66.67, ("2", False): 100.0}
+
+
+def test_approximate_quartiles_stay_close(spark):
+    from pyspark.sql import functions as F
+
+    # 20,000 generated continuous values in one group.
+    df = spark.range(20000).select(F.lit("g").alias("g"), (F.pmod(F.col("id") * 7919, F.lit(20000)) / 7.0).alias("x"))
+    exact = box_quantiles(df, ["g"], "x").first()
+    approx = box_quantiles(df, ["g"], "x", approx=True).first()
+    spread = exact["q3"] - exact["q1"]
+    for k in ("q1", "median", "q3"):
+        assert abs(exact[k] - approx[k]) <= 0.01 * spread
+    assert exact["n"] == approx["n"] == 20000

@@ -2,7 +2,10 @@
 
 Exact order statistics are taken from value counts (one row per group and distinct value),
 never from the raw rows, and quartiles use Spark's ``percentile`` aggregate, which merges
-partial value-count maps before the shuffle.
+partial value-count maps before the shuffle. Their cost per group therefore grows with the
+number of distinct values, which is small for units and scores (whole or half units, two
+decimals); for continuous values pass ``approx=True`` to :func:`box_quantiles`, which uses a
+fixed-size quantile sketch per group instead.
 """
 
 from __future__ import annotations
@@ -82,12 +85,22 @@ def value_counts(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFr
     return df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w"))
 
 
-def box_quantiles(df: DataFrame, group_cols: Sequence[str], value: str) -> DataFrame:
-    """n, quartiles interpolated at (n-1)p, whiskers, outlier count and mean per group."""
+def box_quantiles(
+    df: DataFrame, group_cols: Sequence[str], value: str, approx: bool = False, accuracy: int = 10_000
+) -> DataFrame:
+    """n, quartiles interpolated at (n-1)p, whiskers, outlier count and mean per group.
+
+    With ``approx`` the quartiles come from ``percentile_approx`` (data values within
+    ``n / accuracy`` ranks of the exact ones) and need no per-value state.
+    """
     x = F.col(value)
+    probs = [0.25, 0.5, 0.75]
+    quartiles = (
+        F.percentile_approx(x, probs, accuracy) if approx else F.percentile(x, F.array(*[F.lit(p) for p in probs]))
+    )
     stats = df.where(x.isNotNull()).groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+        quartiles.alias("_q"),
         F.avg(x).alias("mean"),
     ).select(*group_cols, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
              F.col("_q")[2].alias("q3"), "mean")
