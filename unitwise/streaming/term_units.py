@@ -5,6 +5,9 @@ when a file is delivered again after a restart: the stream drops repeated line n
 state kept in the checkpoint. There is no watermark, because a row pulled years after its
 term must still count in that term; the de-duplication state therefore holds every line
 number seen (a RocksDB state store keeps it on disk, spread over the shuffle partitions).
+The state keeps one 8-byte key per line number; the number of state partitions is the
+session's ``spark.sql.shuffle.partitions`` at the first start and is fixed by the
+checkpoint afterwards, so size it for the extract's lifetime before the first run.
 
 The running totals (one row per term and department, a small table) are upserted after
 every micro-batch into a versioned summary table: version ``v-<batch>`` is the previous
