@@ -274,6 +274,25 @@ def run_share_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_histogram(project_share_of_electives(_profile(spark, tables_dir)))
 
 
+def elective_units_by_course(transcript: DataFrame, cohort: CohortRule = FINISHED_ME) -> DataFrame:
+    """Elective units of a cohort per course and graduation year (the year of each student's first row).
+
+    Shows which electives carry the elective load beside project work: students, enrollments
+    and units (non-null units summed) per (course, grad_ay).
+    """
+    grad = student_credit_profile(transcript, cohort).select(
+        "id", academic_year_label("first_degterm").alias("grad_ay")
+    )
+    rows = transcript.where(is_elective()).join(grad, "id")
+    return rows.groupBy("course", "grad_ay").agg(
+        F.count_distinct("id").alias("students"), F.count(F.lit(1)).alias("enrollments"), F.sum("units").alias("units")
+    )
+
+
+def run_elective_units_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return elective_units_by_course(load_transcript(spark, tables_dir))
+
+
 def top_project_shares(shares: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` students with the largest project share in each graduation year (ties by id).
 
@@ -395,6 +414,17 @@ PROJECT_SHARE_OF_ELECTIVES_SQL = _profile_sql() + f"""
 SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL
 """
 
+ELECTIVE_UNITS_BY_COURSE_SQL = _profile_sql() + f"""
+, first_rows AS (
+  SELECT id, degterm, row_number() OVER (PARTITION BY id ORDER BY degterm NULLS LAST, row_no) AS r
+  FROM t WHERE id IN (SELECT id FROM c)
+), g AS (SELECT id, {ay_sql('degterm')} AS grad_ay FROM first_rows WHERE r = 1)
+SELECT t.course, g.grad_ay, count(DISTINCT t.id) AS students, count(*) AS enrollments, sum(t.units) AS units
+FROM t JOIN g ON g.id = t.id
+WHERE regexp_matches(t.course, '""" + "|".join(ELECTIVE_STRINGS) + """')
+GROUP BY 1, 2
+"""
+
 TOP_PROJECT_SHARES_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
     "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
     """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL),
