@@ -293,6 +293,21 @@ def run_elective_units_by_course(spark: SparkSession, tables_dir: str) -> DataFr
     return elective_units_by_course(load_transcript(spark, tables_dir))
 
 
+def project_share_by_pascd(shares: DataFrame) -> DataFrame:
+    """Students, mean and median project share per graduation year and pascd group.
+
+    Shares are ratios of unit totals, so each group holds few distinct values and the
+    median is exact.
+    """
+    return shares.groupBy("grad_ay", "pascd").agg(
+        F.count(F.lit(1)).alias("students"), F.avg("share").alias("mean_share"), F.median("share").alias("median_share")
+    )
+
+
+def run_project_share_by_pascd(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return project_share_by_pascd(project_share_of_electives(_profile(spark, tables_dir)))
+
+
 def top_project_shares(shares: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` students with the largest project share in each graduation year (ties by id).
 
@@ -425,6 +440,13 @@ WHERE regexp_matches(t.course, '""" + "|".join(ELECTIVE_STRINGS) + """')
 GROUP BY 1, 2
 """
 
+PROJECT_SHARE_BY_PASCD_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
+    "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
+    """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL)
+SELECT grad_ay, pascd, count(*) AS students, avg(share) AS mean_share, quantile_cont(share, 0.5) AS median_share
+FROM s GROUP BY grad_ay, pascd""",
+)
+
 TOP_PROJECT_SHARES_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
     "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
     """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL),
