@@ -30,3 +30,11 @@ def test_checked_broadcast_only_below_the_bound(spark):
     large = checked_broadcast(spark.range(11), max_rows=10)
     assert "ResolvedHint" in small._jdf.queryExecution().analyzed().toString()
     assert "ResolvedHint" not in large._jdf.queryExecution().analyzed().toString()
+
+
+def test_empty_results_read_back(spark, scratch):
+    empty = spark.range(10).where("id < 0").selectExpr("id", "id % 2 AS part")
+    assert publish_table(empty, f"{scratch}/plain").count() == 0
+    back = publish_table(empty, f"{scratch}/by_part", partition_by=["part"])
+    assert back.count() == 0 and sorted(back.columns) == ["id", "part"]
+    assert publish_table(empty, f"{scratch}/csv", fmt="csv", header="true").count() == 0

@@ -113,7 +113,5 @@ def publish_table(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(done)
-    reader = spark.read.format(fmt).options(**options)
-    if fmt != "parquet":
-        reader = reader.schema(df.schema)
-    return reader.load(done)
+    # The schema is given, not inferred: an empty result leaves no data file to infer it from.
+    return spark.read.format(fmt).options(**options).schema(df.schema).load(done)
