@@ -34,6 +34,7 @@ def analyses() -> dict[str, Runner]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Parse the arguments, run the analysis and write its result; returns the exit status."""
     registry = analyses()
     parser = argparse.ArgumentParser(prog="unitwise", description="Run one analysis of academic records on Spark.")
     parser.add_argument("analysis", nargs="?", help="analysis name (see --list)")

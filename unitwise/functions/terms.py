@@ -59,4 +59,5 @@ def term_label(term: str | Column) -> Column:
 
 
 def is_summer(term: str | Column) -> Column:
+    """True for summer-session term codes."""
     return session_of(term).isin(*SUMMER_SESSIONS)

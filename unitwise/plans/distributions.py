@@ -51,10 +51,12 @@ def unit_crosstab_percent(students: DataFrame) -> DataFrame:
 
 
 def unit_box_hinges(students: DataFrame) -> DataFrame:
+    """Tukey box statistics of per-student units per pascd group."""
     return box_hinges(students, ["pascd"], "units")
 
 
 def unit_box_quantiles(students: DataFrame) -> DataFrame:
+    """Box statistics with interpolated quartiles and the mean of per-student units per pascd group."""
     return box_quantiles(students, ["pascd"], "units")
 
 

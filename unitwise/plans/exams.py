@@ -45,6 +45,7 @@ def exam_histogram_breaks(
 
 
 def exam_box_stats(scores: DataFrame) -> DataFrame:
+    """Box statistics of exam totals per exam with interpolated quartiles and the mean."""
     return box_quantiles(scores, ["exam"], "total_points")
 
 

@@ -64,6 +64,7 @@ def project_directory(project_info: DataFrame, codes: Mapping[str, str] = DIRECT
 
 
 def tag_roster_class(roster: DataFrame, classes: Mapping[str, str] = ROSTER_CLASSES) -> DataFrame:
+    """Add the class a roster sheet lists (null for an unknown sheet)."""
     return roster.withColumn("class", _map_expr(classes, F.col("sheet")))
 
 
@@ -247,10 +248,12 @@ def project_code_lines(pasted_lines: DataFrame, list_name: str = PROJECT_CODES_L
 
 
 def flip_names(roster: DataFrame) -> DataFrame:
+    """Every roster name beside its 'First Last' form."""
     return roster.select("name", flip_name("name").alias("flipped"))
 
 
 def section_parts(gradebook: DataFrame) -> DataFrame:
+    """Discussion section and parenthesised class code of every gradebook section text."""
     section = F.col("section")
     return gradebook.select(
         "section",

@@ -119,6 +119,7 @@ def survey_threshold_cells(responses: DataFrame, threshold: float = DEFAULT_THRE
 
 
 def segment_rows(responses: DataFrame, condition: str | Column) -> DataFrame:
+    """Responses meeting ``condition`` (a Column or SQL text); a null result counts as not met."""
     pred = F.expr(condition) if isinstance(condition, str) else condition
     return responses.where(F.coalesce(pred, F.lit(False)))
 

@@ -37,6 +37,7 @@ def clean_transcript(raw: DataFrame) -> DataFrame:
 
 
 def with_course(df: DataFrame) -> DataFrame:
+    """Add the course key ``deptname || coursenumber``."""
     return df.withColumn("course", course_key("deptname", "coursenumber"))
 
 

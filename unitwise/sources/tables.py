@@ -45,6 +45,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """``<tables_dir>/<name>.parquet``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
