@@ -49,3 +49,15 @@ def test_replayed_batch_writes_nothing(spark, scratch):
     upsert_summary(later, 1, scratch)
     assert _totals(read_summary(spark, scratch)) == {(202114, "MATH"): (5, 20.0)}
 
+
+
+def test_superseded_versions_of_this_run_are_removed(spark, scratch):
+    land, summary, ckpt = f"{scratch}/landing", f"{scratch}/summary", f"{scratch}/ckpt"
+    for i in range(4):
+        _rows(spark, [(10 + i, 202114, "MATH", 1.0, (2021, 6, 20))]).coalesce(1).write.mode("append").parquet(land)
+    got = _totals(run_term_units(spark, land, summary, ckpt, files_per_trigger=1))
+    assert got == {(202114, "MATH"): (4, 4.0)}
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(summary)
+    names = [st.getPath().getName() for st in path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)]
+    assert len(names) == 2

@@ -12,7 +12,8 @@ checkpoint afterwards, so size it for the extract's lifetime before the first ru
 The running totals (one row per term and department, a small table) are upserted after
 every micro-batch into a versioned summary table: version ``v-<batch>`` is the previous
 version with the batch's keys replaced. A replayed batch finds its version already
-committed and writes nothing, so a restart never counts a row twice.
+committed and writes nothing, so a restart never counts a row twice. Versions a query
+run has superseded are removed by that run once newer ones are committed.
 """
 
 from __future__ import annotations
@@ -62,17 +63,44 @@ def read_summary(spark: SparkSession, root: str, before: int | None = None) -> D
     return None
 
 
-def upsert_summary(updates: DataFrame, batch_id: int, root: str) -> None:
-    """Write version ``batch_id``: the previous version with the updated keys replaced."""
+def upsert_summary(updates: DataFrame, batch_id: int, root: str) -> str | None:
+    """Write version ``batch_id``: the previous version with the updated keys replaced.
+
+    Returns the version folder when this call wrote it, None when it was already committed.
+    """
     spark = updates.sparkSession
     target = f"{root.rstrip('/')}/{VERSION_PREFIX}{batch_id:020d}"
     if completed_run(spark, target) is not None:
-        return
+        return None
     previous = read_summary(spark, root, before=batch_id)
     merged = updates if previous is None else previous.join(
         updates.select(*KEYS), list(KEYS), "left_anti"
     ).unionByName(updates)
     publish_table(merged, target)
+    return target
+
+
+class _Upserts:
+    """The foreachBatch sink: upserts each batch and removes the versions it superseded.
+
+    Only versions written by this query run are removed, and only once a newer one is
+    committed; the newest ``keep`` stay, so a restart always finds the latest summary.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keep: int = 2):
+        self.spark, self.root, self.keep = spark, root, max(1, keep)
+        self.written: list[str] = []
+
+    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+        target = upsert_summary(updates, batch_id, self.root)
+        if target is None:
+            return
+        self.written.append(target)
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while len(self.written) > self.keep:
+            old = jvm.org.apache.hadoop.fs.Path(self.written.pop(0))
+            old.getFileSystem(conf).delete(old, True)
 
 
 def start_term_units(
@@ -94,7 +122,7 @@ def start_term_units(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, batch_id: upsert_summary(df, batch_id, summary_dir))
+        .foreachBatch(_Upserts(spark, summary_dir))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
