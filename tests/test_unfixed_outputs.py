@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from unitwise.plans.exams import run_exam_quantiles_approx
 from unitwise.plans.transcripts import run_late_pulled_rows
@@ -62,3 +63,21 @@ def test_large_exam_uses_sketch_within_one_percent(spark):
     for r in got:
         ranks = [i + 1 for i, x in enumerate(xs) if x == r["value"]]
         assert min(abs(k - r["p"] * n) for k in ranks) <= 0.01 * n
+
+
+def test_late_pulled_rows_hand_built(spark):
+    from unitwise.plans.transcripts import late_pulled_rows
+
+    # Made-up pulls: on time, just inside and just past 180 days after the term's end,
+    # a summer term, a fall term pulled four years late, and an unknown session.
+    rows = [
+        (1, 202114, dt.datetime(2021, 7, 1)),    # spring ends 2021-06-30: 1 day
+        (2, 202114, dt.datetime(2021, 12, 27)),  # 180 days: not late
+        (3, 202114, dt.datetime(2021, 12, 28)),  # 181 days: late
+        (4, 202039, dt.datetime(2021, 4, 1)),    # summer ends 2020-09-30: 183 days
+        (5, 201792, dt.datetime(2021, 12, 1)),   # fall 2017, four years later
+        (6, 202110, dt.datetime(2030, 1, 1)),    # unknown session: no term end
+    ]
+    df = spark.createDataFrame(rows, "row_no long, term int, pulled_at timestamp").withColumn("id", F.lit(1))
+    got = {r["row_no"]: r["days_after_term"] for r in late_pulled_rows(df).collect()}
+    assert got == {3: 181, 4: 183, 5: 1431}
