@@ -234,6 +234,28 @@ def cohort_comparison(
     return agg.where("n1 > 0").select("c_ay", "first_units", "second_units")
 
 
+def cohort_share_comparison(
+    transcript: DataFrame,
+    first: CohortRule = FINISHED_ME,
+    second: CohortRule = FINISHED_AE,
+    policy: CreditPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Eligible students and mean project share of two cohorts side by side per graduation year.
+
+    Every year of either cohort appears; the other cohort's columns are null there. A
+    student in both cohorts counts in both.
+    """
+    def per_year(cohort: CohortRule, prefix: str) -> DataFrame:
+        shares = project_share_of_electives(student_credit_profile(transcript, cohort, policy), policy)
+        return shares.groupBy("grad_ay").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_students"), F.avg("share").alias(f"{prefix}_mean_share")
+        )
+
+    return per_year(first, "first").join(per_year(second, "second"), "grad_ay", "full_outer").select(
+        "grad_ay", "first_students", "first_mean_share", "second_students", "second_mean_share"
+    )
+
+
 # ---------------------------------------------------------------- run jobs
 
 
@@ -338,6 +360,10 @@ def run_student_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("row_no", "id", "term", "course", "units", clean_string("grade").alias("grade"))
 
 
+def run_cohort_share_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohort_share_comparison(load_transcript(spark, tables_dir))
+
+
 def run_share_overall_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_overall_mean(project_share_of_electives(_profile(spark, tables_dir)))
 
@@ -447,6 +473,18 @@ SELECT grad_ay, pascd, count(*) AS students, avg(share) AS mean_share, quantile_
 FROM s GROUP BY grad_ay, pascd""",
 )
 
+_AE_SHARES_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
+    "WHERE course = 'ENGRMAE151' AND degmajor = '277'", "WHERE course = 'ENGRMAE158' AND degmajor = '279'"
+)
+
+COHORT_SHARE_COMPARISON_SQL = f"""
+SELECT coalesce(a.grad_ay, b.grad_ay) AS grad_ay, a.students AS first_students, a.mean_share AS first_mean_share,
+  b.students AS second_students, b.mean_share AS second_mean_share
+FROM (SELECT grad_ay, count(*) AS students, avg(share) AS mean_share FROM ({PROJECT_SHARE_OF_ELECTIVES_SQL}) GROUP BY 1) a
+FULL OUTER JOIN (SELECT grad_ay, count(*) AS students, avg(share) AS mean_share FROM ({_AE_SHARES_SQL}) GROUP BY 1) b
+  ON a.grad_ay = b.grad_ay
+"""
+
 TOP_PROJECT_SHARES_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
     "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
     """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL),
