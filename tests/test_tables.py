@@ -38,3 +38,30 @@ def test_empty_results_read_back(spark, scratch):
     back = publish_table(empty, f"{scratch}/by_part", partition_by=["part"])
     assert back.count() == 0 and sorted(back.columns) == ["id", "part"]
     assert publish_table(empty, f"{scratch}/csv", fmt="csv", header="true").count() == 0
+
+
+def test_ingest_quarantines_with_the_first_failed_check(spark, scratch):
+    from pyspark.sql import Row
+
+    from unitwise.sources.tables import SCHEMAS
+
+    cols = SCHEMAS["transcript"].fieldNames()
+
+    def row(**kw):
+        r = dict.fromkeys(cols)
+        r.update(row_no=1, id=7, term=202114, coursecode=18000, deptname=" ENGRMAE ", coursenumber="189 ", grade=" ")
+        r.update(kw)
+        return Row(**r)
+
+    # Made-up extract rows: one valid, then one failing each check (the first failure is kept).
+    rows = [row(row_no=1), row(row_no=2, id=None), row(row_no=3, term=None), row(row_no=4, coursecode=None),
+            row(row_no=5, term=202110), row(row_no=None, id=None), row(row_no=6, majcd="  ")]
+    raw = spark.createDataFrame(rows, SCHEMAS["transcript"])
+    clean, quarantine = ingest_transcript(raw, scratch)
+    assert sorted(r["row_no"] for r in clean.collect()) == [1, 6]
+    first = clean.where("row_no = 1").first()
+    assert (first["deptname"], first["coursenumber"], first["grade"]) == ("ENGRMAE", "189", None)
+    assert clean.where("row_no = 6").first()["majcd"] is None
+    reasons = {r["row_no"]: r["reject_reason"] for r in quarantine.collect()}
+    assert reasons == {2: "missing_id", 3: "missing_term", 4: "missing_coursecode", 5: "bad_term_session",
+                       None: "missing_row_no"}
