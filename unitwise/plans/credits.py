@@ -43,12 +43,19 @@ def student_credit_profile(
     te_pascd, first_degterm (of the student's first row overall). A unit total is null
     when any of its rows has a null unit.
     """
-    proj = in_group(policy.projects)
-    te = is_elective(policy.electives)
+    # Row flags are projected once, so the elective pattern runs once per row and not once
+    # per aggregate that uses it.
+    flagged = transcript.select(
+        "id", "units", "degterm", "pascd", "row_no",
+        gateway_row(cohort).alias("_gate"),
+        in_group(policy.projects).alias("_proj"),
+        is_elective(policy.electives).alias("_te"),
+    )
+    proj, te = F.col("_proj"), F.col("_te")
     prof = (
-        transcript.groupBy("id")
+        flagged.groupBy("id")
         .agg(
-            F.max(gateway_row(cohort)).alias("in_cohort"),
+            F.max("_gate").alias("in_cohort"),
             F.count(F.when(proj, 1)).alias("proj_n"),
             guarded_sum("units", proj).alias("proj_units"),
             _first(proj).alias("pf"),
