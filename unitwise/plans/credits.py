@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from unitwise.functions import academic_year_label, guarded_sum, safe_divide
 from unitwise.operators.ordering import top_per_group
 from unitwise.functions import clean_string
-from unitwise.plans.cohorts import gateway_row, in_group, is_elective
+from unitwise.plans.cohorts import gateway_cohort, gateway_row, in_group, is_elective
 from unitwise.plans.transcripts import first_row_key, load_transcript
 from unitwise.rules import DEFAULT_POLICY, ELECTIVE_STRINGS, FINISHED_AE, FINISHED_ME, CohortRule, CreditPolicy
 from unitwise.sources.tables import publish_table
@@ -337,6 +337,30 @@ def run_project_share_by_pascd(spark: SparkSession, tables_dir: str) -> DataFram
     return project_share_by_pascd(project_share_of_electives(_profile(spark, tables_dir)))
 
 
+def project_load_by_term(
+    transcript: DataFrame, cohort: CohortRule = FINISHED_ME, policy: CreditPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Per enrollment term, a cohort's project units against its elective units, and who took them.
+
+    Shows when in their studies the cohort takes project work. Project courses also count as
+    electives, as they do in the share. Units are sums of non-null units; a term appears
+    when the cohort has a project or elective row in it.
+    """
+    rows = gateway_cohort(transcript, cohort).select(
+        "id", "term", "units", in_group(policy.projects).alias("_proj"), is_elective(policy.electives).alias("_te")
+    ).where(F.col("_proj") | F.col("_te"))
+    return rows.groupBy("term").agg(
+        F.sum(F.when(F.col("_proj"), F.col("units"))).alias("project_units"),
+        F.sum(F.when(F.col("_te"), F.col("units"))).alias("elective_units"),
+        F.count_distinct(F.when(F.col("_proj"), F.col("id"))).alias("project_students"),
+        F.count_distinct(F.when(F.col("_te"), F.col("id"))).alias("elective_students"),
+    )
+
+
+def run_project_load_by_term(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return project_load_by_term(load_transcript(spark, tables_dir))
+
+
 def top_project_shares(shares: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` students with the largest project share in each graduation year (ties by id).
 
@@ -492,6 +516,13 @@ FULL OUTER JOIN (SELECT grad_ay, count(*) AS students, avg(share) AS mean_share
   ON a.grad_ay = b.grad_ay
 """
 
+PROJECT_LOAD_BY_TERM_SQL = _profile_sql() + """
+SELECT term, sum(CASE WHEN is_proj THEN units END) AS project_units, sum(CASE WHEN is_te THEN units END) AS elective_units,
+  count(DISTINCT CASE WHEN is_proj THEN id END) AS project_students,
+  count(DISTINCT CASE WHEN is_te THEN id END) AS elective_students
+FROM f WHERE is_proj OR is_te GROUP BY term
+"""
+
 TOP_PROJECT_SHARES_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
     "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
     """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL),
