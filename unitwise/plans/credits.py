@@ -19,7 +19,15 @@ from unitwise.operators.ordering import top_per_group
 from unitwise.functions import clean_string
 from unitwise.plans.cohorts import gateway_cohort, gateway_row, in_group, is_elective
 from unitwise.plans.transcripts import first_row_key, load_transcript
-from unitwise.rules import DEFAULT_POLICY, ELECTIVE_STRINGS, FINISHED_AE, FINISHED_ME, CohortRule, CreditPolicy
+from unitwise.rules import (
+    DEFAULT_POLICY,
+    ELECTIVE_STRINGS,
+    FINISHED_AE,
+    FINISHED_ME,
+    HOME_DEPARTMENT,
+    CohortRule,
+    CreditPolicy,
+)
 from unitwise.sources.tables import publish_table
 from unitwise.session import child_dir, new_run_dir
 
@@ -318,6 +326,29 @@ def elective_units_by_course(transcript: DataFrame, cohort: CohortRule = FINISHE
     )
 
 
+def elective_mix_by_department(transcript: DataFrame, cohort: CohortRule = FINISHED_ME) -> DataFrame:
+    """A cohort's elective units per graduation year and department of the elective course.
+
+    ``inside`` marks the home department. Students, enrollments and units (non-null units
+    summed) per (grad_ay, deptname).
+    """
+    grad = student_credit_profile(transcript, cohort).select(
+        "id", academic_year_label("first_degterm").alias("grad_ay")
+    )
+    rows = transcript.where(is_elective()).join(grad, "id")
+    out = rows.groupBy("grad_ay", "deptname").agg(
+        F.count_distinct("id").alias("students"), F.count(F.lit(1)).alias("enrollments"), F.sum("units").alias("units")
+    )
+    return out.select(
+        "grad_ay", "deptname", F.coalesce(F.col("deptname") == HOME_DEPARTMENT, F.lit(False)).alias("inside"),
+        "students", "enrollments", "units",
+    )
+
+
+def run_elective_mix_by_department(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return elective_mix_by_department(load_transcript(spark, tables_dir))
+
+
 def run_elective_units_by_course(spark: SparkSession, tables_dir: str) -> DataFrame:
     return elective_units_by_course(load_transcript(spark, tables_dir))
 
@@ -523,6 +554,19 @@ SELECT term, sum(CASE WHEN is_proj THEN units END) AS project_units, sum(CASE WH
 FROM f WHERE is_proj OR is_te GROUP BY term
 """
 
+ELECTIVE_MIX_BY_DEPARTMENT_SQL = _profile_sql() + f"""
+, first_rows AS (
+  SELECT id, degterm, row_number() OVER (PARTITION BY id ORDER BY degterm NULLS LAST, row_no) AS r
+  FROM t WHERE id IN (SELECT id FROM c)
+), g AS (SELECT id, {ay_sql('degterm')} AS grad_ay FROM first_rows WHERE r = 1),
+d AS (SELECT row_no, nullif(trim(deptname), '') AS deptname FROM transcript)
+SELECT g.grad_ay, d.deptname, coalesce(d.deptname = 'ENGRMAE', false) AS inside, count(DISTINCT t.id) AS students,
+  count(*) AS enrollments, sum(t.units) AS units
+FROM t JOIN g ON g.id = t.id JOIN d ON d.row_no = t.row_no
+WHERE regexp_matches(t.course, '""" + "|".join(ELECTIVE_STRINGS) + """')
+GROUP BY 1, 2
+"""
+
 TOP_PROJECT_SHARES_SQL = PROJECT_SHARE_OF_ELECTIVES_SQL.replace(
     "SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL",
     """, s AS (SELECT * FROM j WHERE grad_ay IS NOT NULL AND pascd IS NOT NULL AND share IS NOT NULL),
