@@ -86,3 +86,18 @@ def test_population_rows_by_title_and_window(spark):
     window = population_rows(t, courses=("ENGRMAE189",), excluded_majors=None, degterm_window=(201414, 202076))
     assert sorted({r["id"] for r in window.collect()}) == [1, 9]
     assert population_rows(t).count() == 0          # every row here is a department major
+
+
+def test_project_load_and_elective_mix(spark):
+    from unitwise.plans.credits import elective_mix_by_department, project_load_by_term
+
+    rows = _student(1, te_extra=TE_A) + _student(5, degterm=202092, te_extra=TE_A)
+    t = _transcript(spark, rows)
+    load = project_load_by_term(t).collect()
+    # Every made-up row is in term 201803; only student 1 is in the cohort.
+    assert [(r["term"], r["project_units"], r["elective_units"], r["project_students"], r["elective_students"])
+            for r in load] == [(201803, 9.0, 31.0, 1, 1)]
+    mix = {r["deptname"]: (r["inside"], r["units"], r["grad_ay"]) for r in elective_mix_by_department(t).collect()}
+    assert mix["ENGRMAE"] == (True, 15.0, "AY18-19")          # 189 (9 units), 155 (4) and 108 (2)
+    assert mix["ENGRCEE"] == (False, 4.0, "AY18-19") and mix["PHYSICS"][0] is False
+    assert sum(v[1] for v in mix.values()) == 31.0
