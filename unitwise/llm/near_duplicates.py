@@ -213,6 +213,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, text, ...)`` with one document of each group, the one with the smallest ``doc_id``.
+
+    Of rows that share a ``doc_id`` and belong to a group, whatever else they hold, one stays.
+    """
+    found = near_duplicates(docs).where("doc_id is not null and n_shingles > 0")
+    by_id = found.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows")).checkpoint()
+    gone = by_id.where("not kept").select("doc_id")
+    repeated = by_id.where("kept and rows > 1").select("doc_id")
+    once = docs.join(gone.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
+
+
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
