@@ -131,6 +131,7 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     limits = []
     for r in ADAPTIVE_RULES:
         sketch = F.when(F.col("texts") < LEAST_TEXTS, F.col(f"all_{r.measure}")).otherwise(F.col(r.measure))
+        sketch = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         reach = r.spread * F.greatest(high - low, F.lit(r.least))
         limits += [(high + reach).alias(f"{r.measure}_high"), (low - reach if r.below else F.lit(None).cast("double")).alias(f"{r.measure}_low")]

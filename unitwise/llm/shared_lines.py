@@ -58,17 +58,17 @@ def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     """
     docs = docs.drop("n_removed")
     lines = F.split("text", "\n")
-    key = [F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash")]
-    shared = shared_lines(docs, least_sites)
-    has = docs.select(*key, F.explode(F.array_distinct(F.transform(lines, _hash))).alias("line"))
-    found = has.join(shared, "line").where("_id is null or _id != keeper").groupBy("_id", "_hash").agg(F.collect_set("line").alias("_shared"))
-    joined = docs.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    left = F.filter(lines, lambda line: ~F.array_contains("_shared", _hash(line)))
-    joined = joined.withColumn("_left", F.when(F.col("_shared").isNotNull(), left))
-    text = F.array_join("_left", "\n")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    has = rows.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.explode(F.array_distinct(F.transform(lines, _hash))).alias("line"))
+    found = has.join(shared_lines(docs, least_sites), "line").where("id is null or id != keeper")
+    found = found.groupBy("id", "hash").agg(F.collect_set("line").alias("shared"))
+    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+    left = F.filter(lines, lambda line: ~F.array_contains("shared", _hash(line)))
+    joined = joined.withColumn("left", F.when(F.col("shared").isNotNull(), left))
+    text = F.array_join("left", "\n")
     trims = F.coalesce(F.length(text) >= (1 - MOST_REMOVED) * F.length("text"), F.lit(False))
-    removed = F.when(trims, F.size(lines) - F.size("_left")).otherwise(0)
-    return joined.select(*[F.when(trims, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns], removed.alias("n_removed"))
+    row = F.when(trims, F.col("row").withField("text", text)).otherwise(F.col("row")).alias("row")
+    return joined.select(row, F.when(trims, F.size(lines) - F.size("left")).otherwise(0).alias("n_removed")).select("row.*", "n_removed")
 
 
 def run_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

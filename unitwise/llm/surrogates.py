@@ -111,19 +111,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     texts stay null; rows without a find, and all other columns, stay as they are.
     """
     docs = docs.drop("n_entities")
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     found = docs.select(
-        F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "found")
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0))).alias("at", "found")
     ).withColumn("kind", _kind(F.col("found")))
     found = found.withColumn("value", _canonical(F.col("kind"), F.col("found"))).distinct().checkpoint()
     surrogates = assign_surrogates(found.select("kind", "value"), key)
     shaped = found.join(surrogates, ["kind", "value"]).select(
-        "_id", "_hash", "at", _in_form_of(F.col("kind"), F.col("found"), F.col("surrogate")).alias("new")
+        "id", "hash", "at", _in_form_of(F.col("kind"), F.col("found"), F.col("surrogate")).alias("new")
     )
-    by_text = shaped.groupBy("_id", "_hash").agg(F.sort_array(F.collect_list(F.struct("at", "new")))["new"].alias("_new"))
-    joined = docs.join(by_text, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-    parts = F.zip_with(F.split("text", ENTITY, -1), "_new", lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
-    text = F.when(F.col("_new").isNull(), F.col("text")).otherwise(F.array_join(parts, "")).alias("text")
-    return joined.select(*[text if c == "text" else F.col(f"`{c}`") for c in docs.columns], F.coalesce(F.size("_new"), F.lit(0)).alias("n_entities"))
+    by_text = shaped.groupBy("id", "hash").agg(F.sort_array(F.collect_list(F.struct("at", "new")))["new"].alias("new"))
+    joined = rows.join(by_text, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+    parts = F.zip_with(F.split("text", ENTITY, -1), "new", lambda text, new: F.concat(text, F.coalesce(new, F.lit(""))))
+    row = F.when(F.col("new").isNull(), F.col("row")).otherwise(F.col("row").withField("text", F.array_join(parts, ""))).alias("row")
+    return joined.select(row, F.coalesce(F.size("new"), F.lit(0)).alias("n_entities")).select("row.*", "n_entities")
 
 
 def run_surrogates(spark: SparkSession, tables_dir: str, key: str = "a key for trial runs") -> DataFrame:
