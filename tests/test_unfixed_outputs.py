@@ -48,16 +48,16 @@ def test_late_pulled_rows_brute_force(spark, data_dir):
     assert got == want and want
 
 
-def test_large_exam_uses_sketch_within_one_percent(spark):
+def test_large_exam_within_one_percent(spark):
     from pyspark.sql import functions as F
 
     from unitwise.plans.exams import exam_quantiles_approx
 
-    # 5000 generated totals with repeats: the exam is above the exact-ranking limit.
+    # 5000 generated totals with repeats.
     scores = spark.range(5000).select(
         F.lit("BIG").alias("exam"), (F.pmod(F.col("id") * 7919, F.lit(1000)) / 10.0).alias("total_points")
     )
-    got = exam_quantiles_approx(scores, exact_max=1000).collect()
+    got = exam_quantiles_approx(scores).collect()
     xs = sorted(r["total_points"] for r in scores.collect())
     n = len(xs)
     for r in got:

@@ -92,12 +92,18 @@ def project_enrollments(
 
 def student_drilldown(
     transcript: DataFrame,
-    ids: Iterable[int],
+    ids: DataFrame | Iterable[int],
     te_only: bool = False,
     electives: Iterable[str] = ELECTIVE_STRINGS,
 ) -> DataFrame:
-    """Rows of the chosen students (exact id match), optionally only their elective rows."""
-    rows = transcript.where(F.col("id").isin(*list(ids)))
+    """Rows of the chosen students (exact id match), optionally only their elective rows.
+
+    ``ids`` is a table with the column ``id``, of any size, or a short list.
+    """
+    if isinstance(ids, DataFrame):
+        rows = transcript.join(ids, "id", "left_semi")
+    else:
+        rows = transcript.where(F.col("id").isin(*list(ids)))
     if te_only:
         rows = rows.where(is_elective(electives))
     return rows

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from unitwise.functions import academic_year_label, guarded_sum, safe_divide
 from unitwise.operators.ordering import top_per_group
 from unitwise.functions import clean_string
-from unitwise.plans.cohorts import gateway_cohort, gateway_row, in_group, is_elective
+from unitwise.plans.cohorts import gateway_cohort, gateway_row, in_group, is_elective, student_drilldown
 from unitwise.plans.transcripts import first_row_key, load_transcript
 from unitwise.rules import (
     DEFAULT_POLICY,
@@ -48,8 +48,8 @@ def student_credit_profile(
     """One row per cohort student with project and elective totals and carried attributes.
 
     Columns: id, proj_n, proj_units, proj_degterm, proj_pascd, te_n, te_units, te_degterm,
-    te_pascd, first_degterm (of the student's first row overall). A unit total is null
-    when any of its rows has a null unit.
+    te_pascd. A unit total is null when any of its rows has a null unit. Only gateway, project and
+    elective rows are aggregated.
     """
     # Row flags are projected once, so the elective pattern runs once per row and not once
     # per aggregate that uses it.
@@ -61,7 +61,8 @@ def student_credit_profile(
     )
     proj, te = F.col("_proj"), F.col("_te")
     prof = (
-        flagged.groupBy("id")
+        flagged.where("_gate OR _proj OR _te")
+        .groupBy("id")
         .agg(
             F.max("_gate").alias("in_cohort"),
             F.count(F.when(proj, 1)).alias("proj_n"),
@@ -70,7 +71,6 @@ def student_credit_profile(
             F.count(F.when(te, 1)).alias("te_n"),
             guarded_sum("units", te).alias("te_units"),
             _first(te).alias("tf"),
-            F.min(F.struct(first_row_key().alias("k"), "degterm")).alias("af"),
         )
         .where("in_cohort")
     )
@@ -84,10 +84,16 @@ def student_credit_profile(
         "te_units",
         F.col("tf.degterm").alias("te_degterm"),
         F.col("tf.pascd").alias("te_pascd"),
-        F.col("af.degterm").alias("first_degterm"),
     )
 
 
+def cohort_degree_terms(transcript: DataFrame, cohort: CohortRule = FINISHED_ME) -> DataFrame:
+    """``id`` and ``first_degterm`` (the earliest degree term on any row) of each cohort student."""
+    rows = transcript.select("id", "degterm", gateway_row(cohort).alias("_gate"))
+    terms = rows.groupBy("id").agg(F.max("_gate").alias("in_cohort"), F.min("degterm").alias("first_degterm"))
+    return terms.where("in_cohort").select("id", "first_degterm")
+
+
 def student_project_units(profile: DataFrame, policy: CreditPolicy = DEFAULT_POLICY) -> DataFrame:
     """Project units per cohort student with at least one project row; less the allowance, no floor."""
     return profile.where("proj_n > 0").select(
@@ -189,9 +195,9 @@ def avg_units_by_grad_year(project_units: DataFrame, elective_units: DataFrame)
     return proj.unionByName(te).select("measure", "grad_ay", "students", "mean_units")
 
 
-def headcount_by_grad_year(profile: DataFrame) -> DataFrame:
-    """Cohort students per graduation year of their first row, with a chart label."""
-    counts = profile.groupBy(academic_year_label("first_degterm").alias("grad_ay")).count()
+def headcount_by_grad_year(degree_terms: DataFrame) -> DataFrame:
+    """Students of :func:`cohort_degree_terms` per graduation year, with a chart label."""
+    counts = degree_terms.groupBy(academic_year_label("first_degterm").alias("grad_ay")).count()
     return counts.select(
         "grad_ay",
         F.col("count").alias("students"),
@@ -304,7 +310,7 @@ def run_avg_units_by_grad_year(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def run_headcount_by_grad_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return headcount_by_grad_year(_profile(spark, tables_dir))
+    return headcount_by_grad_year(cohort_degree_terms(load_transcript(spark, tables_dir)))
 
 
 def run_share_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +323,7 @@ def elective_units_by_course(transcript: DataFrame, cohort: CohortRule = FINISHE
     Shows which electives carry the elective load beside project work: students, enrollments
     and units (non-null units summed) per (course, grad_ay).
     """
-    grad = student_credit_profile(transcript, cohort).select(
+    grad = cohort_degree_terms(transcript, cohort).select(
         "id", academic_year_label("first_degterm").alias("grad_ay")
     )
     rows = transcript.where(is_elective()).join(grad, "id")
@@ -332,7 +338,7 @@ def elective_mix_by_department(transcript: DataFrame, cohort: CohortRule = FINIS
     ``inside`` marks the home department. Students, enrollments and units (non-null units
     summed) per (grad_ay, deptname).
     """
-    grad = student_credit_profile(transcript, cohort).select(
+    grad = cohort_degree_terms(transcript, cohort).select(
         "id", academic_year_label("first_degterm").alias("grad_ay")
     )
     rows = transcript.where(is_elective()).join(grad, "id")
@@ -411,14 +417,14 @@ def run_student_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drill-down of the students whose project share is highest in each graduation year.
 
     The ids are chosen by Spark from the data (top student per year by share), so the job
-    reads the whole transcript; callers with their own id list use :func:`student_drilldown`.
+    reads the whole transcript; callers with ids of their own use :func:`cohorts.student_drilldown`.
     """
     t = load_transcript(spark, tables_dir)
     share = project_share_of_electives(student_credit_profile(t))
     top = share.groupBy("grad_ay").agg(
         F.max_by("id", F.struct("share", (-F.col("id")).alias("tie"))).alias("id")
     ).select("id")
-    rows = t.join(top, "id", "left_semi").where(is_elective())
+    rows = student_drilldown(t, top)
     return rows.select("row_no", "id", "term", "course", "units", clean_string("grade").alias("grade"))
 
 
@@ -582,7 +588,7 @@ top AS (SELECT id FROM (SELECT id, row_number() OVER (PARTITION BY grad_ay ORDER
 tr AS (SELECT row_no, id, term, units, nullif(trim(grade), '') AS grade,
          nullif(concat_ws('', nullif(trim(deptname), ''), nullif(trim(coursenumber), '')), '') AS course FROM transcript)
 SELECT row_no, id, term, course, units, grade FROM tr
-WHERE id IN (SELECT id FROM top) AND regexp_matches(course, '""" + "|".join(ELECTIVE_STRINGS) + """')""",
+WHERE id IN (SELECT id FROM top)""",
 )
 
 ELECTIVE_TO_PROJECT_RATIO_SQL = _profile_sql() + f"""

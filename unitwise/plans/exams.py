@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from unitwise.operators.distribution import box_quantiles, describe, edge_bins, equal_bins
@@ -49,35 +49,24 @@ def exam_box_stats(scores: DataFrame) -> DataFrame:
     return box_quantiles(scores, ["exam"], "total_points")
 
 
-def _nearest_rank(p: float) -> Column:
-    n = F.col("_n").cast("int")
-    return F.greatest(F.lit(1), F.least(n, F.round(F.lit(p) * n).cast("int")))
+def exam_quantiles_approx(scores: DataFrame, probabilities: Sequence[float] = DECILES) -> DataFrame:
+    """Deciles per exam: the score at the rank nearest to ``p * n``, by one method for every size.
 
-
-def exam_quantiles_approx(
-    scores: DataFrame, probabilities: Sequence[float] = DECILES, accuracy: int = 10_000, exact_max: int = 1_000
-) -> DataFrame:
-    """Deciles per exam as data values whose rank is within 1% of ``p * n``.
-
-    ``percentile_approx`` has a rank error of at most ``n / accuracy`` plus the one rank of
-    its ceiling convention, which is within 1% of ``n`` only for large exams. Exams with at
-    most ``exact_max`` scores therefore take the value at the nearest rank from their sorted
-    scores (a bounded list per exam); larger exams use the sketch.
+    Scores are counted by value first, so the running count goes over the distinct scores of an
+    exam and not over its students.
     """
-    ps = [float(p) for p in probabilities]
-    x = F.col("total_points")
-    vals = scores.where(x.isNotNull()).select("exam", "total_points")
-    sizes = vals.groupBy("exam").agg(F.count(F.lit(1)).alias("_n"))
-    sized = vals.join(sizes, "exam")
-    small = sized.where(F.col("_n") <= exact_max).groupBy("exam").agg(
-        F.sort_array(F.collect_list("total_points")).alias("_s"), F.max("_n").alias("_n")
+    counts = scores.where(F.col("total_points").isNotNull()).groupBy("exam", "total_points").count()
+    by_score = Window.partitionBy("exam").orderBy("total_points")
+    ranked = counts.withColumn("last_rank", F.sum("count").over(by_score)).withColumn(
+        "n", F.sum("count").over(Window.partitionBy("exam"))
     )
-    exact = small.select("exam", F.array(*[F.element_at("_s", _nearest_rank(p)) for p in ps]).alias("_q"))
-    sketch = sized.where(F.col("_n") > exact_max).groupBy("exam").agg(
-        F.percentile_approx("total_points", ps, accuracy).alias("_q")
-    )
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("value"))
-    return exact.unionByName(sketch).select("exam", F.explode(pairs).alias("z")).select("exam", "z.p", "z.value")
+
+    def at(p: float) -> Column:
+        rank = F.greatest(F.lit(1), F.least(F.col("n"), F.round(F.lit(p) * F.col("n")).cast("long")))
+        return F.min(F.when(F.col("last_rank") >= rank, F.col("total_points")))
+
+    found = ranked.groupBy("exam").agg(F.array(*[F.struct(F.lit(float(p)).alias("p"), at(float(p)).alias("value")) for p in probabilities]).alias("q"))
+    return found.select("exam", F.explode("q").alias("q")).select("exam", "q.p", "q.value")
 
 
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -51,18 +51,23 @@ def extract_or_null(c: Column, pattern: str, group: int = 0) -> Column:
 
 # ---------------------------------------------------------------- directory and rosters
 
-def project_directory(project_info: DataFrame, codes: Mapping[str, str] = DIRECTORY_CODES) -> DataFrame:
-    """One row per project and class whose code, project and advisors are all present; codes trimmed."""
+def class_codes(project_info: DataFrame, codes: Mapping[str, str] = DIRECTORY_CODES) -> DataFrame:
+    """One row per project and class whose code and project are present; codes trimmed, advisors may be null."""
     per_class = F.array(*[
         F.struct(F.lit(cls).alias("class"), clean_string(col).alias("code")) for cls, col in codes.items()
     ])
     return (
         project_info.select(F.explode(per_class).alias("c"), "project", "advisors")
         .select("c.class", "c.code", "project", "advisors")
-        .where(F.col("code").isNotNull() & F.col("project").isNotNull() & F.col("advisors").isNotNull())
+        .where(F.col("code").isNotNull() & F.col("project").isNotNull())
     )
 
 
+def project_directory(project_info: DataFrame, codes: Mapping[str, str] = DIRECTORY_CODES) -> DataFrame:
+    """One row per project and class whose code, project and advisors are all present; codes trimmed."""
+    return class_codes(project_info, codes).where(F.col("advisors").isNotNull())
+
+
 def tag_roster_class(roster: DataFrame, classes: Mapping[str, str] = ROSTER_CLASSES) -> DataFrame:
     """Add the class a roster sheet lists (null for an unknown sheet)."""
     return roster.withColumn("class", _map_expr(classes, F.col("sheet")))
@@ -126,9 +131,9 @@ def gradebook_roster(gradebook: DataFrame, roster: DataFrame, project_info: Data
 
 
 def first_project_per_code(project_info: DataFrame) -> DataFrame:
-    """Directory with one entry per class and code: the first project in name order."""
+    """One entry per class and code: the first project in name order, with or without advisors."""
     return (
-        project_directory(project_info)
+        class_codes(project_info)
         .groupBy("class", "code")
         .agg(F.min(F.struct("project", "advisors")).alias("p"))
         .select("class", "code", "p.project", "p.advisors")
@@ -178,7 +183,7 @@ def roster_exceptions(gradebook: DataFrame, roster: DataFrame, project_info: Dat
         .where(F.col("count") > 1)
         .select(F.lit("duplicate_name").alias("kind"), "class", "name", "count")
     )
-    unmatched = gradebook_roster(gradebook, roster, project_info).where(F.col("project").isNull()).select(
+    unmatched = _match_gradebook(gradebook_rows(gradebook), roster_with_projects(roster, project_info)).where(F.col("project").isNull()).select(
         F.lit("no_project").alias("kind"), "class", F.col("student").alias("name"), F.lit(1).cast("long").alias("count")
     )
     return dupes.unionByName(unmatched)
@@ -214,7 +219,7 @@ def missing_work_contacts(
 ) -> DataFrame:
     """Each listed student with login, project, advisors and a mail address (null without a login)."""
     names = missing_work_names(pasted_lines)
-    matched = gradebook_roster(gradebook, roster, project_info).select(
+    matched = _match_gradebook(gradebook_rows(gradebook), roster_with_projects(roster, project_info)).select(
         F.col("student").alias("name"), "login", "project", "advisors"
     )
     return names.join(matched, "name", "left").select(
@@ -352,8 +357,8 @@ ROSTER_WITH_PROJECTS_SQL = "WITH " + _ROSTER_PROJECTS + " SELECT * FROM rwp"
 GRADEBOOK_ROSTER_SQL = "WITH " + _GRADEBOOK_ROSTER + " SELECT * FROM gr"
 
 ROSTER_RECONCILIATION_SQL = "WITH " + _DIRECTORY + ",\n" + _GRADES + """,
-first_dir AS (SELECT class, code, arg_min(project, (project, advisors)) AS project,
-                     arg_min(advisors, (project, advisors)) AS advisors FROM directory GROUP BY 1, 2),
+first_dir AS (SELECT class, code, project, advisors FROM dir WHERE code IS NOT NULL AND project IS NOT NULL
+              QUALIFY row_number() OVER (PARTITION BY class, code ORDER BY project, advisors NULLS FIRST) = 1),
 r AS (SELECT CASE sheet WHEN 'W21Current189' THEN '189' WHEN 'W21Current93' THEN '93' END AS class,
              upper(nullif(trim(login), '')) AS login, nullif(trim(course_code), '') AS code FROM roster),
 rp AS (SELECT r.class, r.login, d.project, d.advisors FROM r LEFT JOIN first_dir d ON d.class = r.class AND d.code = r.code)

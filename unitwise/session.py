@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import logging
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-log = logging.getLogger(__name__)
 
 
 def build_session(master: str | None = None, app_name: str = "unitwise", **conf: str) -> SparkSession:
@@ -37,30 +37,25 @@ def build_session(master: str | None = None, app_name: str = "unitwise", **conf:
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession) -> str | None:
+def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``, where jobs write tables and checkpoints.
 
-    The setting must name storage every executor can reach. It is read, never invented
-    here; None when the session has none.
+    The setting must name storage every executor can reach. Without it, a session on a single
+    machine gets a new temporary folder; on a cluster that is an error.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        return None
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="unitwise-")
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str | None:
-    """A fresh folder under the work folder for one run of a job; None without a work folder.
-
-    Jobs given None return their results without writing them.
-    """
-    base = work_dir(spark)
-    if base is None:
-        log.warning("%s is unset: %s returns its result without writing tables", CHECKPOINT_CONF, job)
-        return None
-    return f"{base}/{job}/run-{uuid.uuid4().hex}"
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder under the work folder for one run of a job."""
+    return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
 def child_dir(parent: str | None, name: str) -> str | None:

@@ -15,12 +15,18 @@ from pyspark.sql import types as T
 
 # Text that stands for a missing value in exports and reports.
 MISSING_TEXT = "NA"
+# Reports keep quotes, padding and line breaks as they are.
+REPORT_OPTIONS = {
+    "header": "true", "nullValue": MISSING_TEXT, "escape": '"',
+    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """CSV with a declared schema: fields trimmed, blank and ``NA`` read as null, bad values null."""
     raw = (
         spark.read.option("header", header)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", True)
         .option("ignoreTrailingWhiteSpace", True)
         .option("mode", "PERMISSIVE")
@@ -42,23 +48,24 @@ def snake_case(name: str) -> str:
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """A course-site export with a header row; every column as text, names rewritten in snake case."""
-    df = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
     return df.toDF(*[snake_case(c) for c in df.columns])
 
 
 def read_csv_headerless(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
     """A pasted list with no header: every column as text under the given names."""
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-    return spark.read.option("header", False).schema(schema).csv(path)
+    return spark.read.option("header", False).option("escape", '"').schema(schema).csv(path)
 
 
 def read_csv_multiheader(spark: SparkSession, path: str, is_metadata: Column) -> DataFrame:
     """An export whose header row is followed by metadata rows (question text, import ids).
 
     Names come from the first row; the metadata rows are dropped by ``is_metadata``, a
-    predicate on their content, so no row position is needed and files split freely.
+    predicate on their content, so no row position is needed. Question texts may span lines, so each
+    file is read by one task.
     """
-    df = spark.read.option("header", True).option("multiLine", True).option("inferSchema", False).csv(path)
+    df = spark.read.option("header", True).option("escape", '"').option("multiLine", True).option("inferSchema", False).csv(path)
     df = df.toDF(*[snake_case(c) for c in df.columns])
     return df.where(~F.coalesce(is_metadata, F.lit(False)))
 
@@ -74,9 +81,7 @@ def write_csv(
     out = df
     if partition_by and one_file_per_part:
         out = out.repartition(*partition_by)
-    writer = out.write.mode("errorifexists").option("header", True).option("nullValue", MISSING_TEXT).option(
-        "escape", '"'
-    )
+    writer = out.write.mode("errorifexists").options(**REPORT_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
@@ -84,5 +89,4 @@ def write_csv(
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a report written by :func:`write_csv` with its schema (``NA`` is null)."""
-    reader = spark.read.option("header", True).option("nullValue", MISSING_TEXT).option("escape", '"')
-    return reader.schema(schema).csv(path)
+    return spark.read.options(**REPORT_OPTIONS, multiLine=True).schema(schema).csv(path)

@@ -103,9 +103,16 @@ def publish_table(
     finished one with ``_SUCCESS``. A rerun after a stop reuses the finished run and never
     appends, so no row is written twice; an unfinished attempt is left unread. With no
     ``table_dir`` the result is returned unwritten.
+
+    Text formats lose types, and CSV readers disagree about padding and line breaks. So with another
+    ``fmt`` than Parquet the rows are first stored as Parquet under ``rows``, and those are returned.
     """
     if table_dir is None:
         return df
+    if fmt != "parquet":
+        df = publish_table(df, f"{table_dir.rstrip('/')}/rows")
+        if fmt == "csv":
+            options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"} | options
     spark = df.sparkSession
     done = completed_run(spark, table_dir)
     if done is None:
@@ -114,5 +121,7 @@ def publish_table(
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(done)
+    if fmt != "parquet":
+        return df
     # The schema is given, not inferred: an empty result leaves no data file to infer it from.
     return spark.read.format(fmt).options(**options).schema(df.schema).load(done)

@@ -73,9 +73,12 @@ def upsert_summary(updates: DataFrame, batch_id: int, root: str) -> str | None:
     if completed_run(spark, target) is not None:
         return None
     previous = read_summary(spark, root, before=batch_id)
-    merged = updates if previous is None else previous.join(
-        updates.select(*KEYS), list(KEYS), "left_anti"
-    ).unionByName(updates)
+    if previous is None:
+        merged = updates
+    else:
+        replaced = updates.select(*[F.col(k).alias(f"_{k}") for k in KEYS])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEYS]  # a null department is a key too
+        merged = previous.join(replaced, same, "left_anti").unionByName(updates)
     publish_table(merged, target)
     return target
 
