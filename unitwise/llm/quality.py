@@ -147,12 +147,13 @@ def judge_quality(measured: DataFrame) -> DataFrame:
     measured = measured.drop("base_failed", "kept")
     limits = adaptive_limits(measured).withColumnsRenamed({"lang": "_lang", "source": "_source"})
     judged = measured.join(limits, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")), "left")
-    usual = F.lit(True)
+    failed, bounds = base_failed(F.col("quality")), F.col("limits")
+    checks = [~failed]
     for name, value in _ratios(F.col("quality")).items():
-        bounds = F.col("limits")
-        usual &= F.coalesce(value <= bounds[f"{name}_high"], F.lit(True)) & F.coalesce(value >= bounds[f"{name}_low"], F.lit(True))
-    failed = base_failed(F.col("quality"))
-    return judged.withColumns({"base_failed": failed, "kept": ~failed & usual}).drop("_lang", "_source", "limits")
+        checks += [F.coalesce(value <= bounds[f"{name}_high"], F.lit(True)), F.coalesce(value >= bounds[f"{name}_low"], F.lit(True))]
+    # One expression, of which Spark can't move a part below the join and the measures, computing them again.
+    kept = F.forall(F.array(*checks), lambda check: check)
+    return judged.withColumns({"base_failed": failed, "kept": kept}).drop("_lang", "_source", "limits")
 
 
 def filter_quality(docs: DataFrame) -> DataFrame:
