@@ -38,8 +38,8 @@ _WORDS = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").repl
 _PIECES = re.compile(r" (?=\S)")
 # A space between white space, or behind it at a text's end.
 _WIDE_SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
-# Pieces that a worker remembers from one batch of texts to the next.
-REMEMBERED = 500_000
+# Bytes of text whose new pieces are encoded together, and pieces that a worker remembers after that.
+TOGETHER, REMEMBERED = 8 << 20, 200_000
 NONE = np.int64(1) << 62
 
 
@@ -174,7 +174,14 @@ def _cut(text: str, wide: bool) -> list[str]:
 def _encoder(merger) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("token_ids", pa.array(merger.value.encode_texts(batch.column("text")), pa.binary()))
+            texts, ids, begin = batch.column("text"), [], 0
+            until = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            while begin < len(texts):
+                before = until[begin - 1] if begin else 0
+                end = max(begin + 1, int(np.searchsorted(until, before + TOGETHER, "right")))
+                ids += merger.value.encode_texts(texts.slice(begin, end - begin))
+                begin = end
+            yield batch.append_column("token_ids", pa.array(ids, pa.binary()))
 
     return encode
 
