@@ -91,9 +91,8 @@ def notice_spans(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES
     Returns ``row_key``, ``label``, ``first_word``, ``n_words`` and ``share`` (of the notice's words that
     the passage has). Rows with equal keys count as one.
     """
-    spark = docs.sparkSession
-    known = spark.createDataFrame([(k, label, text) for k, (label, text) in enumerate(notices)], "notice int, label string, text string")
-    known = known.select("notice", "label", _words(F.col("text")).alias("words"))
+    rows = [F.struct(F.lit(k).alias("notice"), F.lit(label).alias("label"), F.lit(text).alias("text")) for k, (label, text) in enumerate(notices)]
+    known = docs.sparkSession.range(1).select(F.inline(F.array(*rows))).select("notice", "label", _words(F.col("text")).alias("words"))
     places = known.select("notice", F.posexplode(_grams(F.col("words"))).alias("notice_at", "gram"))
     grams = docs.select("row_key", F.posexplode(_let(_words(F.col("text")), _grams)).alias("at", "gram"))
     # The notices are a short list in the code, so they fit every task.
