@@ -16,6 +16,8 @@ WORD = r"[^\x20\x09-\x0D]"
 LEAST_SITES = 10
 # Sketches of 256 registers err by 6.5% as a rule; four times that, either way, is counted exactly.
 SKETCH_LOG2, NEAR = 8, 0.26
+# A very common line is sketched in so many parts, and the parts' sketches are merged.
+PARTS = 32
 # A document of which more than this share would go is a copy, not a page with boilerplate.
 MOST_REMOVED = 0.5
 
@@ -37,9 +39,14 @@ def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     # A line of one site needs no sketch; that leaves out nearly all.
     spread = lines.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.min("site").alias("low"), F.max("site").alias("high"))
     spread = spread.where("low != high").select("line", "keeper").checkpoint()
-    sketches = lines.join(spread, "line").groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", SKETCH_LOG2)).alias("sites"), F.min("keeper").alias("keeper")
-    ).checkpoint()
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
+    parts = spread.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    sketches = (
+        lines.withColumn("part", part).join(parts, ["line", "part"])
+        .groupBy("line", "part").agg(F.hll_sketch_agg("site", SKETCH_LOG2).alias("sketch"), F.min("keeper").alias("keeper"))
+        .groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"), F.min("keeper").alias("keeper"))
+        .checkpoint()
+    )
     near = sketches.where(F.col("sites").between(int(least_sites * (1 - NEAR)), int(least_sites * (1 + NEAR)) + 1))
     exact = (
         lines.select("line", "site").join(near.select("line"), "line", "left_semi").distinct()
