@@ -49,7 +49,7 @@ def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     )
     near = sketches.where(F.col("sites").between(int(least_sites * (1 - NEAR)), int(least_sites * (1 + NEAR)) + 1))
     exact = (
-        lines.select("line", "site").join(near.select("line"), "line", "left_semi").distinct()
+        lines.select("line", "site").distinct().join(near.select("line"), "line", "left_semi")
         .groupBy("line").count().where(F.col("count") >= least_sites).select("line")
     )
     clear = sketches.where(F.col("sites") > int(least_sites * (1 + NEAR)) + 1).select("line", "keeper")
