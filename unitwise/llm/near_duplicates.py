@@ -39,6 +39,8 @@ CHANCE_MATCH = math.log(2) / 4 / 2**MANTISSA_BITS
 MARGIN = 5 * math.sqrt(THRESHOLD * (1 - THRESHOLD) / REGISTERS)
 # Shingles that a task compares at once, twice: 8 MB of hashes a block.
 BLOCK_SHINGLES = 1 << 20
+# Members of one block that are compared with the other at a time, which bounds a task's memory.
+ROWS = 256
 # An empty register takes the value of the first filled one in an order of its own.
 _ORDER = np.stack([np.random.Generator(np.random.PCG64(k)).permutation(REGISTERS) for k in range(REGISTERS)], axis=1)
 
@@ -102,7 +104,7 @@ def _estimates(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (same / REGISTERS - CHANCE_MATCH) / (1 - CHANCE_MATCH)
 
 
-def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 1024) -> np.ndarray:
     """Sizes of the intersections of every set on the left with every set on the right."""
     sets = left + right
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -121,6 +123,10 @@ def _overlaps(left: list[np.ndarray], right: list[np.ndarray], columns: int = 81
     return out
 
 
+def _rows(n: int) -> list[slice]:
+    return [slice(k, k + ROWS) for k in range(0, n, ROWS)]
+
+
 def _links(key: tuple, group: pa.Table) -> pa.Table:
     """Links that hold the similar members of one or two blocks together."""
     member = group.column("member").to_numpy()
@@ -131,7 +137,7 @@ def _links(key: tuple, group: pa.Table) -> pa.Table:
     empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
     if not len(a) or not len(b):
         return empty
-    near = _estimates(codes[a], codes[b]) >= THRESHOLD - MARGIN
+    near = np.concatenate([_estimates(codes[a[r]], codes[b]) >= THRESHOLD - MARGIN for r in _rows(len(a))])
     near &= member[a][:, None] != member[b][None, :]
     a, b = a[near.any(axis=1)], b[near.any(axis=0)]
     if not len(a):
@@ -140,12 +146,14 @@ def _links(key: tuple, group: pa.Table) -> pa.Table:
     sets = {i: np.frombuffer(shingles[i].as_py(), np.uint64) for i in {*a.tolist(), *b.tolist()}}
     left, right = [sets[i] for i in a], [sets[i] for i in b]
     common = _overlaps(left, right)
-    total = np.array([len(s) for s in left])[:, None] + np.array([len(s) for s in right])[None, :]
-    linked = 100 * common >= 100 * THRESHOLD * (total - common)
+    size_a, size_b = np.array([len(s) for s in left]), np.array([len(s) for s in right])
+    rows = _rows(len(left))
+    linked = np.concatenate([100 * common[r] >= 100 * THRESHOLD * (size_a[r, None] + size_b - common[r]) for r in rows])
+    del common
     label_a, label_b = member[a].copy(), member[b].copy()
     while True:
-        to_b = np.minimum(label_b, np.where(linked, label_a[:, None], label_b[None, :]).min(axis=0))
-        to_a = np.minimum(label_a, np.where(linked, to_b[None, :], label_a[:, None]).min(axis=1))
+        to_b = np.min([np.where(linked[r], label_a[r, None], label_b).min(axis=0) for r in rows] + [label_b], axis=0)
+        to_a = np.concatenate([np.minimum(label_a[r], np.where(linked[r], to_b, label_a[r, None]).min(axis=1)) for r in rows])
         if (to_a == label_a).all() and (to_b == label_b).all():
             break
         label_a, label_b = to_a, to_b
@@ -223,6 +231,8 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     gone = by_id.where("not kept").select("doc_id")
     repeated = by_id.where("kept and rows > 1").select("doc_id")
     once = docs.join(gone.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    if repeated.isEmpty():  # as a rule; saves shuffling all texts once more
+        return once
     return once.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
 
 
