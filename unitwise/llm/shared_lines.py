@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from unitwise.llm.near_duplicates import THRESHOLD, WIDTH
 from unitwise.session import work_dir
 from unitwise.sources.tables import read_table
 
@@ -18,33 +19,71 @@ LEAST_SITES = 10
 SKETCH_LOG2, NEAR = 8, 0.26
 # A very common line is sketched in so many parts, and the parts' sketches are merged.
 PARTS = 32
-# A document of which more than this share would go is a copy, not a page with boilerplate.
-MOST_REMOVED = 0.5
+# A document of which more than this share would go may be a copy of another; that is looked up.
+MAYBE_COPY = 0.5
+# Another document has so many of a copy's lines.
+NEARLY_ALL = 0.9
+
+
+def _trim(line: Column) -> Column:
+    return F.btrim(line, F.lit(" \t\r\v\f"))
 
 
 def _hash(line: Column) -> Column:
-    return F.xxhash64(F.btrim(line, F.lit(" \t\r\v\f")))
+    return F.xxhash64(_trim(line))
+
+
+def _shingles(text: Column) -> Column:
+    """Distinct hashes of the five-word shingles; of a shorter text, of all its words."""
+    # A variable of an outer function is computed once, not for every shingle.
+    return F.transform(
+        F.array(F.split(F.btrim(F.lower(text), F.lit(" \t\n\r\v\f")), r"\s+")),
+        lambda w: F.array_distinct(
+            F.transform(F.sequence(F.lit(1), F.greatest(F.size(w) - WIDTH + 1, F.lit(1))), lambda k: F.xxhash64(F.slice(w, k, WIDTH)))
+        ),
+    )[0]
+
+
+def is_copy(text: Column, other: Column) -> Column:
+    """Whether ``other`` holds nearly all lines of ``text``, or the two are near-duplicates."""
+
+    def sets(x: Column) -> Column:
+        lines = F.transform(F.filter(F.split(x, "\n"), lambda line: line.rlike(WORD)), _hash)
+        return F.struct(F.array_distinct(lines).alias("lines"), _shingles(x).alias("shingles"))
+
+    def judge(pair: Column) -> Column:
+        a, b = pair["a"], pair["b"]
+        common = F.size(F.array_intersect(a["shingles"], b["shingles"]))
+        similar = common >= THRESHOLD * (F.size(a["shingles"]) + F.size(b["shingles"]) - common)
+        return similar | (F.size(F.array_intersect(a["lines"], b["lines"])) >= NEARLY_ALL * F.size(a["lines"]))
+
+    return F.exists(F.array(F.struct(sets(text).alias("a"), sets(other).alias("b"))), judge)
 
 
 def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """Hashes of the lines of ``docs(doc_id, text, source)`` that ``least_sites`` sources have.
 
-    Returns ``line`` and ``keeper``, the smallest ``doc_id`` that has it. White space at a line's ends
-    doesn't count, nor do lines without a word. Null is a source of its own.
+    Returns ``line``, ``keeper`` (the smallest ``doc_id`` that has it), ``times`` (how often it occurs)
+    and ``size`` (its characters). White space at a line's ends doesn't count, nor do lines without a
+    word. Null is a source of its own.
     """
     work_dir(docs.sparkSession)
     site = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     lines = docs.select("doc_id", site.alias("site"), F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.where(F.col("text").rlike(WORD)).select("doc_id", "site", _hash(F.col("text")).alias("line"))
+    lines = lines.where(F.col("text").rlike(WORD)).select(
+        "doc_id", "site", _hash(F.col("text")).alias("line"), F.length(_trim(F.col("text"))).alias("size")
+    )
     # A line of one site needs no sketch; that leaves out nearly all.
-    spread = lines.groupBy("line").agg(F.min("doc_id").alias("keeper"), F.min("site").alias("low"), F.max("site").alias("high"))
-    spread = spread.where("low != high").select("line", "keeper").checkpoint()
+    spread = lines.groupBy("line").agg(
+        F.min("doc_id").alias("keeper"), F.count("*").alias("times"), F.max("size").alias("size"), F.min("site").alias("low"), F.max("site").alias("high")
+    )
+    spread = spread.where("low != high").drop("low", "high").checkpoint()
     part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
-    parts = spread.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    parts = spread.select("line").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
     sketches = (
         lines.withColumn("part", part).join(parts, ["line", "part"])
-        .groupBy("line", "part").agg(F.hll_sketch_agg("site", SKETCH_LOG2).alias("sketch"), F.min("keeper").alias("keeper"))
-        .groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"), F.min("keeper").alias("keeper"))
+        .groupBy("line", "part").agg(F.hll_sketch_agg("site", SKETCH_LOG2).alias("sketch"))
+        .groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
         .checkpoint()
     )
     near = sketches.where(F.col("sites").between(int(least_sites * (1 - NEAR)), int(least_sites * (1 + NEAR)) + 1))
@@ -52,30 +91,39 @@ def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
         lines.select("line", "site").distinct().join(near.select("line"), "line", "left_semi")
         .groupBy("line").count().where(F.col("count") >= least_sites).select("line")
     )
-    clear = sketches.where(F.col("sites") > int(least_sites * (1 + NEAR)) + 1).select("line", "keeper")
-    return clear.union(near.join(exact, "line").select("line", "keeper"))
+    clear = sketches.where(F.col("sites") > int(least_sites * (1 + NEAR)) + 1).select("line")
+    return spread.join(clear.union(exact), "line")
 
 
 def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """``docs(doc_id, text, source, ...)`` without boilerplate, with the column ``n_removed`` (lines).
 
-    The document with the smallest ``doc_id`` keeps a shared line, so no content is lost. A document
-    that would lose more than half of its characters stays whole: it is a copy of others, which is for
-    a search for near-duplicates to decide. Null texts stay null. Other columns, and repeated rows, stay.
+    The document with the smallest ``doc_id`` keeps a shared line, so no content is lost. A copy stays
+    whole, for a search for near-duplicates to decide: a document that would lose more than half of its
+    characters, and whose rarest shared line is kept by a near-duplicate or by one with nearly all its lines. Null texts stay
+    null. Other columns, and repeated rows, stay.
     """
     docs = docs.drop("n_removed")
     lines = F.split("text", "\n")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    has = rows.select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.explode(F.array_distinct(F.transform(lines, _hash))).alias("line"))
+    has = rows.select(
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.length("text").alias("chars"), F.explode(F.transform(lines, _hash)).alias("line")
+    )
     found = has.join(shared_lines(docs, least_sites), "line").where("id is null or id != keeper")
-    found = found.groupBy("id", "hash").agg(F.collect_set("line").alias("shared"))
+    maybe_copy = F.sum("size") > MAYBE_COPY * F.max("chars")
+    rarest = F.min(F.struct("times", -F.col("size"), "keeper"))["keeper"]
+    found = found.groupBy("id", "hash").agg(F.collect_set("line").alias("shared"), F.when(maybe_copy, rarest).alias("other")).checkpoint()
+    others = docs.join(found.select(F.col("other").alias("doc_id")).distinct(), "doc_id").groupBy(F.col("doc_id").alias("other"))
+    # Documents without another to look at stay out of the join, where they would all meet in one task.
+    looked_up = found.where("other is not null").join(others.agg(F.max("text").alias("other_text")), "other", "left")
+    found = looked_up.unionByName(found.where("other is null"), allowMissingColumns=True)
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+    trims = F.col("shared").isNotNull() & (F.col("other_text").isNull() | ~is_copy(F.col("text"), F.col("other_text")))
     left = F.filter(lines, lambda line: ~F.array_contains("shared", _hash(line)))
-    joined = joined.withColumn("left", F.when(F.col("shared").isNotNull(), left))
-    text = F.array_join("left", "\n")
-    trims = F.coalesce(F.length(text) >= (1 - MOST_REMOVED) * F.length("text"), F.lit(False))
-    row = F.when(trims, F.col("row").withField("text", text)).otherwise(F.col("row")).alias("row")
-    return joined.select(row, F.when(trims, F.size(lines) - F.size("left")).otherwise(0).alias("n_removed")).select("row.*", "n_removed")
+    joined = joined.select("row", "text", F.when(trims, left).alias("left"))
+    row = F.when(F.col("left").isNotNull(), F.col("row").withField("text", F.array_join("left", "\n"))).otherwise(F.col("row")).alias("row")
+    n_removed = F.when(F.col("left").isNotNull(), F.size(lines) - F.size("left")).otherwise(0)
+    return joined.select(row, n_removed.alias("n_removed")).select("row.*", "n_removed")
 
 
 def run_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
