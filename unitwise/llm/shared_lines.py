@@ -1,7 +1,8 @@
 """Lines that many sites share, removed from all documents but one.
 
-The sites of every line are counted with HyperLogLog sketches. Lines whose estimate is near the
-threshold are counted exactly, so an estimate's error never decides.
+A long line doesn't repeat by chance, so two sites are enough for it. The sites of a line are
+counted with HyperLogLog sketches. Lines whose estimate is near the threshold are counted exactly,
+so an estimate's error never decides.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from unitwise.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]"
 LEAST_SITES = 10
+# Characters of a line that counts as shared from two sites on: about twenty words.
+LONG_LINE = 120
 # Sketches of 256 registers err by 6.5% as a rule; four times that, either way, is counted exactly.
 SKETCH_LOG2, NEAR = 8, 0.26
 # A very common line is sketched in so many parts, and the parts' sketches are merged.
 PARTS = 32
-# A document of which more than this share would go may be a copy of another; that is looked up.
+# A document with more than this share of common lines may be a copy of another; that is looked up.
 MAYBE_COPY = 0.5
 # Another document has so many of a copy's lines.
 NEARLY_ALL = 0.9
@@ -61,10 +64,10 @@ def is_copy(text: Column, other: Column) -> Column:
 
 
 def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """Hashes of the lines of ``docs(doc_id, text, source)`` that ``least_sites`` sources have.
+    """Hashes of the lines of ``docs(doc_id, text, source)`` that ``least_sites`` sources have; two, for long lines.
 
-    Returns ``line``, ``keeper`` (the smallest ``doc_id`` that has it), ``times`` (how often it occurs)
-    and ``size`` (its characters). White space at a line's ends doesn't count, nor do lines without a
+    Returns ``line``, ``keeper`` (the smallest ``doc_id`` that has it), ``times`` (how often it occurs),
+    ``size`` (its characters) and ``common`` (whether ``least_sites`` have it). White space at a line's ends doesn't count, nor do lines without a
     word. Null is a source of its own.
     """
     work_dir(docs.sparkSession)
@@ -92,16 +95,18 @@ def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
         .groupBy("line").count().where(F.col("count") >= least_sites).select("line")
     )
     clear = sketches.where(F.col("sites") > int(least_sites * (1 + NEAR)) + 1).select("line")
-    return spread.join(clear.union(exact), "line")
+    common = clear.union(exact).withColumn("common", F.lit(True))
+    return spread.join(common, "line", "left").fillna(False, ["common"]).where(F.col("common") | (F.col("size") >= LONG_LINE))
 
 
 def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
     """``docs(doc_id, text, source, ...)`` without boilerplate, with the column ``n_removed`` (lines).
 
-    The document with the smallest ``doc_id`` keeps a shared line, so no content is lost. A copy stays
-    whole, for a search for near-duplicates to decide: a document that would lose more than half of its
-    characters, and whose rarest shared line is kept by a near-duplicate or by one with nearly all its lines. Null texts stay
-    null. Other columns, and repeated rows, stay.
+    The document with the smallest ``doc_id`` keeps a shared line, so no content is lost. Copies are for
+    a search for near-duplicates to decide: where the document that keeps the rarest shared line has
+    nearly all lines of another, or is its near-duplicate, the other loses only lines that
+    ``least_sites`` have, and none if those are more than half of it. Null texts stay null. Other
+    columns, and repeated rows, stay.
     """
     docs = docs.drop("n_removed")
     lines = F.split("text", "\n")
@@ -110,22 +115,29 @@ def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.length("text").alias("chars"), F.explode(F.transform(lines, _hash)).alias("line")
     )
     found = has.join(shared_lines(docs, least_sites), "line").where("id is null or id != keeper")
-    maybe_copy = F.sum("size") > MAYBE_COPY * F.max("chars")
+    mostly_common = F.coalesce(F.sum(F.when(F.col("common"), F.col("size"))), F.lit(0)) > MAYBE_COPY * F.max("chars")
     rarest = F.min(F.struct("times", -F.col("size"), "keeper"))["keeper"]
-    found = found.groupBy("id", "hash").agg(F.collect_set("line").alias("shared"), F.when(maybe_copy, rarest).alias("other")).checkpoint()
+    found = found.groupBy("id", "hash").agg(
+        F.collect_set("line").alias("shared"), F.collect_set(F.when(F.col("common"), F.col("line"))).alias("common"),
+        mostly_common.alias("mostly_common"), F.when(mostly_common | ~F.min("common"), rarest).alias("other"),
+    ).checkpoint()
     others = docs.join(found.select(F.col("other").alias("doc_id")).distinct(), "doc_id").groupBy(F.col("doc_id").alias("other"))
     # Documents without another to look at stay out of the join, where they would all meet in one task.
     looked_up = found.where("other is not null").join(others.agg(F.max("text").alias("other_text")), "other", "left")
     found = looked_up.unionByName(found.where("other is null"), allowMissingColumns=True)
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
     trims = F.col("shared").isNotNull() & (F.col("other_text").isNull() | ~is_copy(F.col("text"), F.col("other_text")))
-    left = F.filter(lines, lambda line: ~F.array_contains("shared", _hash(line)))
-    joined = joined.select("row", "text", F.when(trims, left).alias("left"))
+
+    def without(gone: str) -> Column:
+        return F.filter(lines, lambda line: ~F.array_contains(gone, _hash(line)))
+
+    left = F.when(trims, without("shared")).when(~F.col("mostly_common"), without("common"))
+    joined = joined.select("row", "text", left.alias("left"))
     row = F.when(F.col("left").isNotNull(), F.col("row").withField("text", F.array_join("left", "\n"))).otherwise(F.col("row")).alias("row")
     n_removed = F.when(F.col("left").isNotNull(), F.size(lines) - F.size("left")).otherwise(0)
     return joined.select(row, n_removed.alias("n_removed")).select("row.*", "n_removed")
 
 
 def run_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every row of ``documents`` without the lines that ten sources share."""
+    """Every row of ``documents`` without the lines that ten sources share, or two if they are long."""
     return remove_shared_lines(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"))
