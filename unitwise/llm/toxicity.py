@@ -27,9 +27,9 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8":
 FILLERS = ".-_*~'`^·"
 # Log-probabilities of the channel: a letter as it is, as a lookalike, repeated, or a filler between letters.
 AS_IS, LOOKALIKE, REPEATED, FILLER = 0.0, -1.0, -1.5, -1.0
-LONGEST = 24  # letters of a word that may be in disguise
+LONGEST = 24  # letters of a word that may be in disguise, runs of one letter shortened to two
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-*_]{1,2}){3,}[^\W_](?![^\W_])")
-TRIPLE = re.compile(r"(.)\1\1")
+DOUBLE = re.compile(r"(.)\1+")
 EDGES = " .,;:?\"()[]{}<>#%&/\\=…«»“”'*$!|~-_^`+"
 PREFIX = 5
 # Labelled documents that the weights are learned from, at most, chosen by a hash of their ids.
@@ -91,19 +91,36 @@ class LetterModel:
             paths = following
         return max((score + self.score(last, " "), text) for (last, _), (score, text) in paths.items())[1]
 
+    def divide(self, letters: str) -> list[str]:
+        """The likeliest words that letters without spaces are made of."""
+        paths: list[tuple[float, list[str]]] = [(0.0, [])]
+        for end in range(1, len(letters) + 1):
+            options = []
+            for begin in range(max(0, end - LONGEST), end):
+                padded = f"  {letters[begin:end]} "
+                score = sum(self.score(padded[k : k + 2], padded[k + 2]) for k in range(len(padded) - 2))
+                options.append((paths[begin][0] + score, [*paths[begin][1], letters[begin:end]]))
+            paths.append(max(options))
+        return paths[-1][1]
+
 
 def plain_words(text: str | None, model: LetterModel, known: dict[str, str]) -> set[str]:
     """Distinct words of a text in lower case, disguised ones restored."""
     text = (text or "").lower()
     found = set(text.split())
-    found.update(re.sub(r"[\W_]", "", m[0]) if m[0].replace(" ", "").isalpha() else m[0].replace(" ", "") for m in SPACED.finditer(text))
+    spaced = {re.sub(r"[\W_]", "", m[0]) if m[0].replace(" ", "").isalpha() else m[0].replace(" ", "") for m in SPACED.finditer(text)}
+    found |= spaced
+    for letters in spaced:  # may be several words
+        for k in range(0, len(letters), 4 * LONGEST):
+            found.update(model.divide(model.restore(letters[k : k + 4 * LONGEST])))
     out = set()
     for word in found:
         plain = known.get(word)
         if plain is None:
             core = word.strip(EDGES)
-            disguised = not core.isalpha() and any(c.isalpha() for c in core) or TRIPLE.search(core)
-            plain = model.restore(word.strip(".,;:?\"()")) if disguised and len(core) <= LONGEST else core
+            disguised = not core.isalpha() and any(c.isalpha() for c in core) or DOUBLE.search(core)
+            short = disguised and len(DOUBLE.sub(r"\1\1", core)) <= LONGEST
+            plain = model.restore(DOUBLE.sub(r"\1\1", word.strip(".,;:?\"()"))) if short else core
             known[word] = plain
         out.add(plain)
     if len(known) > REMEMBERED:
