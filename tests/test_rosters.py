@@ -72,16 +72,17 @@ def test_gradebook_matching_two_ways(tables):
 def test_exceptions_and_contacts(spark, tables):
     info, roster, grades = tables
     ex = sorted(tuple(r) for r in roster_exceptions(grades, roster, info).collect())
-    assert ex == [("duplicate_name", "MAE189", "Bo, Al", 2), ("no_project", "93", "ED, FU", 1),
-                  ("no_project", "93", "ZZ, TOP", 1)]
+    assert ex == [("duplicate_name", "MAE189", "Bo, Al", 2), ("no_project", "MAE93", "ED, FU", 1),
+                  ("no_project", "MAE93", "ZZ, TOP", 1)]
     pasted = spark.createDataFrame([
         ("missing_work", 1, "Zz, Top\tRemove Zz, Top from missing list"), ("missing_work", 2, "Nobody, Here"),
         ("project_codes", 3, "Baja Studio 13 \t \t Course Code 18025"), ("project_codes", 4, "Drone 5 (code pending)"),
+        ("project_codes", 5, "Solar\u00a0Car\u00a0\u00a0\u00a0\u00a0\u00a0Course\u00a0Code\u00a018026"),
     ], "list string, line_no int, line string")
     contacts = sorted(tuple(r) for r in missing_work_contacts(pasted, grades, roster, info).collect())
     assert contacts == [(1, "ZZ, TOP", "NOBODY", None, None, "NOBODY@SCHOOL.EXAMPLE"), (2, "NOBODY, HERE", None, None, None, None)]
     codes = [tuple(r) for r in project_code_lines(pasted).collect()]
-    assert codes == [(3, "Baja Studio 13", "18025")]
+    assert codes == [(3, "Baja Studio 13", "18025"), (5, "Solar Car", "18026")]
 
 
 def test_name_lists_and_sections(spark, tables):

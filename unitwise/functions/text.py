@@ -24,8 +24,11 @@ def clean_string(c: str | Column) -> Column:
 
 
 def course_key(dept: str | Column = "deptname", number: str | Column = "coursenumber") -> Column:
-    """Department followed by course number, each trimmed; a missing part is skipped, both missing is null."""
-    return F.nullif(F.concat_ws("", clean_string(dept), clean_string(number)), F.lit(""))
+    """Department followed by course number, each trimmed; a missing part is skipped, both missing is null.
+
+    Give it the columns as read: filters on the key repeat its expression, so it should stay short.
+    """
+    return F.nullif(F.concat_ws("", trim_ws(dept), trim_ws(number)), F.lit(""))
 
 
 def normalize_key(c: str | Column) -> Column:

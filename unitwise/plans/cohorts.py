@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,11 @@ def in_group(group: CourseGroup, course: str = "course", section: str = "coursec
 
 
 def _alternation(strings: Iterable[str]) -> str:
-    return "|".join(r"\Q" + s + r"\E" for s in strings)
+    """Pattern of any of the strings; those of one department share its name, so it is compared once."""
+    parts = sorted(re.match(r"(\D*)(.*)", s, re.DOTALL).groups() for s in strings)
+    return "|".join(
+        f"\\Q{name}\\E(?:" + "|".join(f"\\Q{rest}\\E" for _, rest in group) + ")" for name, group in groupby(parts, key=lambda x: x[0])
+    )
 
 
 def is_elective(strings: Iterable[str] = ELECTIVE_STRINGS, course: str = "course") -> Column:

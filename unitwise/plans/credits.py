@@ -48,8 +48,8 @@ def student_credit_profile(
     """One row per cohort student with project and elective totals and carried attributes.
 
     Columns: id, proj_n, proj_units, proj_degterm, proj_pascd, te_n, te_units, te_degterm,
-    te_pascd. A unit total is null when any of its rows has a null unit. Only gateway, project and
-    elective rows are aggregated.
+    te_pascd. A unit total is null when any of its rows has a null unit. Rows that are neither gateway,
+    project nor elective rows go through the aggregate too: a filter would compute the flags twice.
     """
     # Row flags are projected once, so the elective pattern runs once per row and not once
     # per aggregate that uses it.
@@ -61,8 +61,7 @@ def student_credit_profile(
     )
     proj, te = F.col("_proj"), F.col("_te")
     prof = (
-        flagged.where("_gate OR _proj OR _te")
-        .groupBy("id")
+        flagged.groupBy("id")
         .agg(
             F.max("_gate").alias("in_cohort"),
             F.count(F.when(proj, 1)).alias("proj_n"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from unitwise.functions import clean_string, flip_name, normalize_key, trim_ws
 from unitwise.session import child_dir, new_run_dir
+from unitwise.sources.csv import read_csv_export, read_csv_headerless
 from unitwise.sources.tables import publish_table, read_table
 
 # Roster sheets and the class each one lists.
@@ -184,7 +185,7 @@ def roster_exceptions(gradebook: DataFrame, roster: DataFrame, project_info: Dat
         .select(F.lit("duplicate_name").alias("kind"), "class", "name", "count")
     )
     unmatched = _match_gradebook(gradebook_rows(gradebook), roster_with_projects(roster, project_info)).where(F.col("project").isNull()).select(
-        F.lit("no_project").alias("kind"), "class", F.col("student").alias("name"), F.lit(1).cast("long").alias("count")
+        F.lit("no_project").alias("kind"), _map_expr({v: k for k, v in ROSTER_TO_DIRECTORY.items()}, F.col("class")).alias("class"), F.col("student").alias("name"), F.lit(1).cast("long").alias("count")
     )
     return dupes.unionByName(unmatched)
 
@@ -243,7 +244,7 @@ def reconcile_name_lists(roster: DataFrame, gradebook: DataFrame) -> DataFrame:
 
 def project_code_lines(pasted_lines: DataFrame, list_name: str = PROJECT_CODES_LIST) -> DataFrame:
     """Project name and course code of pasted project lines; lines that do not follow the layout are dropped."""
-    underscored = F.regexp_replace("line", r"\s", "_")
+    underscored = F.regexp_replace("line", r"\p{IsWhite_Space}", "_")
     rows = pasted_lines.where(F.col("list") == list_name).select("line_no", underscored.alias("_u"))
     return rows.where(F.col("_u").rlike(PROJECT_LINE_PATTERN)).select(
         "line_no",
@@ -267,6 +268,23 @@ def section_parts(gradebook: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- files from the course site
+
+# Header names of a course site's grade export.
+GRADE_EXPORT_COLUMNS = {"student": "Student", "login": "SIS Login ID", "section": "Section"}
+
+
+def gradebook_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Gradebook rows from a folder of grade exports, one ``export=<name>`` folder for each."""
+    return read_csv_export(spark, path, GRADE_EXPORT_COLUMNS, folders=["export"])
+
+
+def pasted_lists(spark: SparkSession, path: str) -> DataFrame:
+    """Numbered lines from a folder of pasted lists, one ``list=<name>`` folder for each."""
+    rows = read_csv_headerless(spark, path, ["line_no", "line"], folders=["list"])
+    return rows.withColumn("line_no", F.col("line_no").try_cast("int"))
+
+
 # ---------------------------------------------------------------- runners
 
 def _read(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -373,7 +391,7 @@ SELECT 'duplicate_name' AS kind,
   trim(name, ' \t\n\r' || chr(11) || chr(12)) AS name, count(*) AS count
 FROM roster GROUP BY 2, 3 HAVING count(*) > 1
 UNION ALL
-SELECT 'no_project', class, student, 1 FROM gr WHERE project IS NULL
+SELECT 'no_project', 'MAE' || class, student, 1 FROM gr WHERE project IS NULL
 """
 
 PROJECT_ENROLLMENT_COUNTS_SQL = "WITH " + _ROSTER_PROJECTS + """
@@ -396,7 +414,7 @@ FROM l WHERE name IS NOT NULL GROUP BY name
 """
 
 PROJECT_CODE_LINES_SQL = """
-WITH u AS (SELECT line_no, regexp_replace(line, '\\s', '_', 'g') AS u FROM pasted_lines WHERE list = 'project_codes')
+WITH u AS (SELECT line_no, regexp_replace(line, '[\\t-\\r\\x{85}\\pZ]', '_', 'g') AS u FROM pasted_lines WHERE list = 'project_codes')
 SELECT line_no, replace(regexp_extract(u, '^(.*?)_____Course_Code_([A-Za-z0-9]+)', 1), '_', ' ') AS project,
   regexp_extract(u, '^(.*?)_____Course_Code_([A-Za-z0-9]+)', 2) AS code
 FROM u WHERE regexp_matches(u, '^(.*?)_____Course_Code_([A-Za-z0-9]+)')

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from unitwise.rules import SURVEY_ACTIVITY, SURVEY_WHO, SURVEY_WHO_ORDER
 from unitwise.session import child_dir, new_run_dir
-from unitwise.sources.tables import publish_table, read_table
+from unitwise.sources.csv import read_csv_multiheader
+from unitwise.sources.tables import SCHEMAS, publish_table, read_table
 
 # The answer column counted as "respondents": the actual research share.
 RESPONDENT_COLUMN = "q2_2_1"
@@ -129,9 +130,12 @@ def segment_filter(responses: DataFrame, condition: str | Column = "rank = 'Assi
     rows = segment_rows(responses, condition)
     answered = rows.agg(F.count(RESPONDENT_COLUMN).alias("answered"))
     # ``answered`` is a global aggregate of exactly one row, so broadcasting it is bounded.
-    return rows.crossJoin(F.broadcast(answered)).select(
-        "response_id", "rank", "hire_year", RESPONDENT_COLUMN, "answered"
-    )
+    return rows.crossJoin(F.broadcast(answered))
+
+
+def survey_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Typed survey responses from a folder of survey exports with three header rows."""
+    return read_csv_multiheader(spark, path, schema=SCHEMAS["survey_responses"])
 
 
 # ---------------------------------------------------------------- runners
@@ -213,7 +217,7 @@ SURVEY_THRESHOLD_CELLS_SQL = " UNION ALL ".join(
 )
 
 SEGMENT_FILTER_SQL = """
-SELECT response_id, rank, hire_year, q2_2_1,
+SELECT *,
   (SELECT count(q2_2_1) FROM survey_responses WHERE rank = 'Assistant') AS answered
 FROM survey_responses WHERE rank = 'Assistant'
 """

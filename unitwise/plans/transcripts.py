@@ -26,13 +26,17 @@ from unitwise.session import child_dir
 from unitwise.sources.tables import publish_table, read_table
 
 
-def clean_transcript(raw: DataFrame) -> DataFrame:
-    """Trim every string column; a blank string becomes null. Other columns pass unchanged."""
+def clean_transcript(raw: DataFrame, *added: Column) -> DataFrame:
+    """Trim every string column; a blank string becomes null. Other columns pass unchanged.
+
+    ``added`` columns are computed from the columns as read.
+    """
     return raw.select(
         *[
             clean_string(f.name).alias(f.name) if isinstance(f.dataType, T.StringType) else F.col(f.name)
             for f in raw.schema.fields
-        ]
+        ],
+        *added,
     )
 
 
@@ -43,7 +47,7 @@ def with_course(df: DataFrame) -> DataFrame:
 
 def load_transcript(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned transcript with the ``course`` key."""
-    return with_course(clean_transcript(read_table(spark, tables_dir, "transcript")))
+    return clean_transcript(read_table(spark, tables_dir, "transcript"), course_key().alias("course"))
 
 
 def first_row_key(degterm: str | Column = "degterm", row_no: str | Column = "row_no") -> Column:
