@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = (
-    "transcript", "codebook_rows", "project_info", "roster", "gradebook", "pasted_lines",
+    "transcript", "codebook_rows", "course_levels", "project_info", "roster", "gradebook", "pasted_lines",
     "team_members", "peer_form_cells", "survey_responses", "exam_scores",
 )
 

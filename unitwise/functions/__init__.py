@@ -11,6 +11,7 @@ from unitwise.functions.terms import (
 )
 from unitwise.functions.text import (
     clean_string,
+    contains_any,
     course_key,
     first_match,
     flip_name,
@@ -22,6 +23,7 @@ __all__ = [
     "academic_year_label",
     "academic_year_start",
     "clean_string",
+    "contains_any",
     "course_key",
     "first_match",
     "flip_name",

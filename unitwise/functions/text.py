@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,6 +44,12 @@ def first_match(c: str | Column, pattern: str, group: int = 0) -> Column:
     return F.nullif(F.regexp_extract(_col(c), pattern, group), F.lit(""))
 
 
+def contains_any(c: str | Column, texts: Iterable[str]) -> Column:
+    """Whether any of the texts stands anywhere in the column, whatever the case; null for null."""
+    lowered = F.lower(_col(c))
+    return reduce(lambda a, b: a | b, [lowered.contains(t.lower()) for t in texts], lowered.isNull() & F.lit(None))
+
+
 def flip_name(c: str | Column) -> Column:
     """'Last, First' becomes 'First Last' (split at the first ', '); other names pass unchanged."""
     col = _col(c)

@@ -25,8 +25,11 @@ from unitwise.rules import (
     FINISHED_AE,
     FINISHED_ME,
     HOME_DEPARTMENT,
+    PAIRED_COURSES,
+    REQUIRED_POOLS,
     CohortRule,
     CreditPolicy,
+    RequiredPool,
 )
 from unitwise.sources.tables import publish_table
 from unitwise.session import child_dir, new_run_dir
@@ -656,3 +659,65 @@ p AS (
 b AS (SELECT c_ay, sum(units) AS second_units FROM p WHERE id IN (SELECT id FROM c2) GROUP BY 1)
 SELECT a.c_ay, a.first_units, b.second_units FROM a LEFT JOIN b ON a.c_ay IS NOT DISTINCT FROM b.c_ay
 """
+
+
+# ---------------------------------------------------------------- credit by the degree's requirements
+
+
+def elective_credit_audit(
+    transcript: DataFrame,
+    cohort: CohortRule = FINISHED_ME,
+    policy: CreditPolicy = DEFAULT_POLICY,
+    pools: tuple[RequiredPool, ...] = REQUIRED_POOLS,
+    pair: tuple[str, str] = PAIRED_COURSES,
+) -> DataFrame:
+    """Elective credit of each cohort student by the degree's requirements, beside the flat allowance.
+
+    Of the electives' units, the degree takes the first ones of each pool (``required_units``), and the two
+    ``pair`` courses count only for those who took both (``unpaired_units`` are taken off otherwise).
+    ``credit_units`` is what is left; ``flat_units`` is all units less the flat allowance. A missing units value
+    in any elective row leaves all five unknown.
+    """
+    flagged = transcript.select("id", "units", "course", gateway_row(cohort).alias("_gate"), is_elective(policy.electives).alias("_te"))
+    te, course = F.col("_te"), F.col("course")
+
+    def units_of(*courses: str) -> Column:
+        return F.coalesce(F.sum(F.when(te & course.isin(*courses), F.col("units"))), F.lit(0.0))
+
+    students = flagged.groupBy("id").agg(
+        F.max("_gate").alias("in_cohort"), F.max(te).alias("has_te"), guarded_sum("units", te).alias("te_units"),
+        *[F.least(units_of(*pool.courses), F.lit(pool.units)).alias(f"_pool{i}") for i, pool in enumerate(pools)],
+        *[F.max(te & (course == c)).alias(f"_took{i}") for i, c in enumerate(pair)], units_of(*pair).alias("_pair_units"),
+    ).where("in_cohort AND has_te")
+    known = F.col("te_units").isNotNull()
+    required = sum((F.col(f"_pool{i}") for i in range(len(pools))), F.lit(0.0))
+    unpaired = F.when(F.col("_took0") != F.col("_took1"), F.col("_pair_units")).otherwise(0.0)
+    return students.select(
+        "id", "te_units", F.when(known, required).alias("required_units"), F.when(known, unpaired).alias("unpaired_units"),
+        (F.col("te_units") - required - unpaired).alias("credit_units"), (F.col("te_units") - policy.elective_allowance).alias("flat_units"),
+    )
+
+
+def run_elective_credit_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return elective_credit_audit(load_transcript(spark, tables_dir))
+
+
+ELECTIVE_CREDIT_AUDIT_SQL = f"""
+WITH t AS (SELECT *, trim(deptname) || trim(coursenumber) AS course FROM transcript),
+e AS (
+  SELECT id, course, units FROM t
+  WHERE id IN (SELECT id FROM t WHERE course = 'ENGRMAE151' AND trim(degmajor) = '277' AND degterm BETWEEN 201414 AND 202076)
+    AND regexp_matches(course, '{"|".join(ELECTIVE_STRINGS)}')
+), s AS (
+  SELECT id, CASE WHEN count(units) = count(*) THEN sum(units) END AS te_units,
+    least(4, coalesce(sum(units) FILTER (course IN ('ENGRMAE155', 'ENGRMAE156', 'ENGRMAE157')), 0))
+    + least(4, coalesce(sum(units) FILTER (course IN ('ENGRMAE112', 'ENGRMAE115')), 0))
+    + least(3, coalesce(sum(units) FILTER (course IN ('ENGRMAE188', 'ENGRMAE189')), 0)) AS r,
+    CASE WHEN bool_or(course = 'ENGR7A') <> bool_or(course = 'ENGR7B')
+      THEN sum(units) FILTER (course IN ('ENGR7A', 'ENGR7B')) ELSE 0 END AS u
+  FROM e GROUP BY id
+)
+SELECT id, te_units, CASE WHEN te_units IS NOT NULL THEN r END AS required_units, CASE WHEN te_units IS NOT NULL THEN u END AS unpaired_units,
+  te_units - r - u AS credit_units, te_units - 11 AS flat_units
+FROM s
+"""

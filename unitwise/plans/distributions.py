@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from unitwise.operators.distribution import box_hinges, box_quantiles, column_percent
 from unitwise.plans.transcripts import load_transcript
 from unitwise.rules import HOME_MAJOR_CODES
+from unitwise.sources.tables import checked_broadcast, read_table
 
 
 def student_course_units(
@@ -33,6 +34,18 @@ def unit_distribution_by_group(students: DataFrame) -> DataFrame:
     )
 
 
+def unit_distribution_by_level(transcript: DataFrame, course_levels: DataFrame) -> DataFrame:
+    """Students per (level, pascd, units): each student's units at one course level, over all courses.
+
+    ``course_levels(course, level)`` is matched exactly; rows of other courses have a null level, which is
+    a level of its own. Null units add nothing. ``pascd`` is that of the student's first row at the level.
+    """
+    per = transcript.join(course_levels, "course", "left").groupBy("id", "level").agg(
+        F.coalesce(F.sum("units"), F.lit(0.0)).alias("units"), F.min(F.struct("row_no", "pascd"))["pascd"].alias("pascd")
+    )
+    return per.groupBy("level", "pascd", "units").agg(F.count(F.lit(1)).alias("students"))
+
+
 def unit_crosstab_percent(students: DataFrame) -> DataFrame:
     """Students by pascd and home flag on the dense grid of observed values, with column percentages."""
     s = students.where(F.col("pascd").isNotNull())
@@ -68,6 +81,11 @@ def run_unit_distribution_by_group(spark: SparkSession, tables_dir: str) -> Data
     return unit_distribution_by_group(_students(spark, tables_dir))
 
 
+def run_unit_distribution_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    levels = checked_broadcast(read_table(spark, tables_dir, "course_levels"))
+    return unit_distribution_by_level(load_transcript(spark, tables_dir), levels)
+
+
 def run_unit_crosstab_percent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unit_crosstab_percent(_students(spark, tables_dir))
 
@@ -139,3 +157,13 @@ SELECT h.pascd, h.n, lower_hinge, median, upper_hinge,
 FROM h JOIN r ON r.pascd IS NOT DISTINCT FROM h.pascd
 GROUP BY h.pascd, h.n, lower_hinge, median, upper_hinge
 """
+
+UNIT_DISTRIBUTION_BY_LEVEL_SQL = """
+WITH t AS (
+  SELECT t.*, l.level, nullif(trim(t.pascd), '') AS p
+  FROM transcript t LEFT JOIN course_levels l ON l.course = trim(t.deptname) || trim(t.coursenumber)
+), s AS (
+  SELECT id, level, coalesce(sum(units), 0) AS units, arg_min_null(p, row_no) AS pascd FROM t GROUP BY id, level
+)
+SELECT level, pascd, units, count(*) AS students FROM s GROUP BY ALL
+"""

@@ -11,11 +11,13 @@ from unitwise.functions import academic_year_label, guarded_sum, session_of
 from unitwise.operators.series import apply_overrides, fill_gaps, term_spine
 from unitwise.plans.cohorts import in_group
 from unitwise.plans.transcripts import load_transcript
-from unitwise.rules import LD_PROJECT, SUMMER_SESSIONS, UD_PROJECT, CourseGroup
+from unitwise.rules import HAND_COUNTS, LD_PROJECT, SUMMER_SESSIONS, UD_PROJECT, UD_PROJECT_NARROW, CourseGroup
 from unitwise.session import child_dir, new_run_dir
 from unitwise.sources.tables import publish_table
 
 PROJECT_GROUPS: tuple[CourseGroup, ...] = (UD_PROJECT, LD_PROJECT)
+# Yearly counts leave the special sections out.
+YEARLY_GROUPS: tuple[CourseGroup, ...] = (UD_PROJECT_NARROW, LD_PROJECT)
 
 
 def tag_group(transcript: DataFrame, groups: Sequence[CourseGroup] = PROJECT_GROUPS) -> DataFrame:
@@ -103,6 +105,23 @@ def enrollment_series_report(transcript: DataFrame, out_dir: str | None = None)
     return publish_table(series, child_dir(out_dir, "series"))
 
 
+def yearly_enrollments(
+    transcript: DataFrame, hand_counts: Sequence[tuple[str, str, int]] = HAND_COUNTS, groups: Sequence[CourseGroup] = YEARLY_GROUPS
+) -> DataFrame:
+    """Project enrollments per course group and academic year, with hand counts where there are any.
+
+    ``hand_counts`` are ``(course_group, c_ay, enrollments)``, each key once. ``counted`` keeps the
+    number of rows, and ``source`` says which of the two ``enrollments`` is ('manual' or 'data'). Terms
+    outside the calendar form a year null, which no hand count matches.
+    """
+    rows = tag_group(transcript, groups).groupBy("course_group", academic_year_label("term").alias("c_ay"))
+    counted = rows.agg(F.count(F.lit(1)).alias("enrollments")).withColumn("counted", F.col("enrollments"))
+    by_hand = transcript.sparkSession.createDataFrame(list(hand_counts), "course_group string, c_ay string, enrollments long")
+    out = apply_overrides(counted, by_hand, ["course_group", "c_ay"], "enrollments")
+    source = F.when(F.col("_override"), "manual").otherwise("data")
+    return out.select("course_group", "c_ay", F.coalesce("counted", F.lit(0)).alias("counted"), "enrollments", source.alias("source"))
+
+
 PERIODS = ("term", "ay", "year")
 
 
@@ -282,3 +301,69 @@ WITH {_T}
 SELECT {_AY} AS c_ay, sex, count(*) AS n, CASE WHEN sex = 'F' THEN -count(*) ELSE count(*) END AS signed
 FROM t WHERE course = 'ENGRMAE189' AND sex IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- from project to project
+
+
+def project_continuation(
+    transcript: DataFrame, first: CourseGroup = LD_PROJECT, later: CourseGroup = UD_PROJECT_NARROW
+) -> DataFrame:
+    """Per year in which students first took ``first``: how many took ``later`` in a term after that.
+
+    A student's start is the first term with a row in ``first``; rows of ``later`` count from the next term
+    on, in whatever year. ``mean_units`` is over those who continued, null units adding nothing. A start outside
+    the calendar is in a year null.
+
+    Rows are summed per student and term first, so a student with very many rows is a short list of terms.
+    """
+    rows = transcript.where((in_group(first) | in_group(later)) & F.col("term").isNotNull())
+    terms = rows.groupBy("id", "term").agg(
+        F.max(in_group(first)).alias("first"), F.count_if(in_group(later)).alias("n"),
+        F.coalesce(F.sum(F.when(in_group(later), F.col("units"))), F.lit(0.0)).alias("units"),
+    )
+    students = terms.groupBy("id").agg(
+        F.min(F.when(F.col("first"), F.col("term"))).alias("start"),
+        F.collect_list(F.when(F.col("n") > 0, F.struct("term", "units"))).alias("later"),
+    ).where("start IS NOT NULL")
+    after = F.filter("later", lambda x: x["term"] > F.col("start"))
+    units = F.aggregate(after, F.lit(0.0), lambda total, x: total + x["units"])
+    students = students.select(academic_year_label("start").alias("c_ay"), F.when(F.size(after) > 0, units).alias("units"))
+    per_year = students.groupBy("c_ay").agg(F.count(F.lit(1)).alias("students"), F.count("units").alias("continued"), F.avg("units").alias("mean_units"))
+    return per_year.select("c_ay", "students", "continued", (100 * F.col("continued") / F.col("students")).alias("share"), "mean_units")
+
+
+def run_corrected_yearly_enrollments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return yearly_enrollments(load_transcript(spark, tables_dir))
+
+
+def run_project_continuation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return project_continuation(load_transcript(spark, tables_dir))
+
+
+_LABELLED = """
+t AS (
+  SELECT id, term, units, trim(deptname) || trim(coursenumber) AS course,
+    CASE WHEN term % 100 = 92 THEN term // 100 WHEN term % 100 IN (3, 14, 25, 39, 51, 76) THEN term // 100 - 1 END AS y
+  FROM transcript
+), g AS (
+  SELECT *, CASE WHEN y BETWEEN 1965 AND 2050 THEN printf('AY%02d-%02d', y % 100, (y + 1) % 100) END AS c_ay,
+    CASE WHEN course IN ('ENGRMAE188', 'ENGRMAE189', 'ENGRMAE193') THEN 'ud' WHEN course = 'ENGRMAE93' THEN 'ld' END AS course_group
+  FROM t
+)
+"""
+
+CORRECTED_YEARLY_ENROLLMENTS_SQL = "WITH " + _LABELLED + """,
+c AS (SELECT course_group, c_ay, count(*) AS n FROM g WHERE course_group IS NOT NULL GROUP BY ALL),
+h AS (SELECT * FROM (VALUES ('ud', 'AY20-21', 583), ('ld', 'AY20-21', 789)) h(course_group, c_ay, m))
+SELECT course_group, c_ay, coalesce(n, 0) AS counted, coalesce(m, n) AS enrollments,
+  CASE WHEN m IS NULL THEN 'data' ELSE 'manual' END AS source
+FROM c FULL JOIN h USING (course_group, c_ay)
+"""
+
+PROJECT_CONTINUATION_SQL = "WITH " + _LABELLED + """,
+s AS (SELECT id, min(term) AS start, arg_min(c_ay, term) AS c_ay FROM g WHERE course_group = 'ld' GROUP BY id),
+l AS (SELECT s.id, coalesce(sum(units), 0) AS units FROM s JOIN g ON g.id = s.id AND course_group = 'ud' AND term > start GROUP BY s.id)
+SELECT c_ay, count(*) AS students, count(l.id) AS continued, 100.0 * count(l.id) / count(*) AS share, avg(units) AS mean_units
+FROM s LEFT JOIN l USING (id) GROUP BY c_ay
+"""

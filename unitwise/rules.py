@@ -132,6 +132,26 @@ class CreditPolicy:
 
 DEFAULT_POLICY = CreditPolicy()
 
+
+@dataclass(frozen=True)
+class RequiredPool:
+    """Courses of which the degree itself takes the first units."""
+
+    courses: tuple[str, ...]
+    units: float
+
+
+# What the degree takes of a student's electives, and two courses that count as electives only together.
+REQUIRED_POOLS: tuple[RequiredPool, ...] = (
+    RequiredPool(("ENGRMAE155", "ENGRMAE156", "ENGRMAE157"), 4.0),
+    RequiredPool(("ENGRMAE112", "ENGRMAE115"), 4.0),
+    RequiredPool(("ENGRMAE188", "ENGRMAE189"), 3.0),
+)
+PAIRED_COURSES: tuple[str, str] = ("ENGR7A", "ENGR7B")
+
+# Project enrollments counted by hand for a year that the extract covers only in part.
+HAND_COUNTS: tuple[tuple[str, str, int], ...] = (("ud", "AY20-21", 583), ("ld", "AY20-21", 789))
+
 # Major codes counted as the home department in unit distributions.
 HOME_MAJOR_CODES: tuple[str, ...] = ("2", "277")
 # Department majors: mechanical and aerospace engineering.

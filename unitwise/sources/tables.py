@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("degterm", _I), ("degmajor", _S), ("degreepostedsw", _I),
         ("pulled_at", T.TimestampType()),
     ),
+    "course_levels": _schema(("course", _S), ("level", _S)),
     "codebook_rows": _schema(("book", _S), ("sheet", _S), ("row_no", _I), ("cells", T.ArrayType(_S))),
     "project_info": _schema(("project", _S), ("upper_code", _S), ("lower_code", _S), ("advisors", _S)),
     "roster": _schema(
@@ -125,3 +126,43 @@ def publish_table(
         return df
     # The schema is given, not inferred: an empty result leaves no data file to infer it from.
     return spark.read.format(fmt).options(**options).schema(df.schema).load(done)
+
+
+def stored_batches(spark: SparkSession, table_dir: str) -> list[str]:
+    """The committed batches of a table that :func:`add_new_rows` keeps, oldest first."""
+    fs, root = _fs_and_path(spark, table_dir)
+    found = fs.listStatus(root) if fs.exists(root) else []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    batches = sorted((st.getPath().getName(), st.getPath().toString()) for st in found if st.isDirectory())
+    return [batch for name, batch in batches if name.startswith("batch-") and fs.exists(path(batch + "/_SUCCESS"))]
+
+
+def read_batches(spark: SparkSession, batches: list[str], schema: T.StructType) -> DataFrame:
+    """All rows of the given batches; none for an empty list."""
+    return spark.read.schema(schema).parquet(*batches) if batches else spark.createDataFrame([], schema)
+
+
+def add_new_rows(table_dir: str, rows: DataFrame, key: str) -> str | None:
+    """Store the rows whose ``key`` the table doesn't have yet, and return the folder of their batch.
+
+    The table is a folder of batches of Parquet files. Each call writes at most one, which counts once
+    Spark has committed it, so a call that stopped half-way can be repeated, and delivering the
+    same rows again stores nothing (and returns None). Stored rows are never rewritten. A row without a
+    key can't be told from others and is left out; rows that share a new key are all stored. Only one
+    writer may add to a table at a time.
+
+    New keys are found first, from the key column alone: whole rows are shuffled only if many are new.
+    """
+    spark = rows.sparkSession
+    before = stored_batches(spark, table_dir)
+    known = read_batches(spark, before, rows.schema).select(key)
+    new_keys = rows.select(key).where(F.col(key).isNotNull()).join(known, key, "left_anti")
+    batch = f"{table_dir.rstrip('/')}/batch-{len(before):06d}-{uuid.uuid4().hex}"
+    counted = Observation()
+    new = rows.join(new_keys, key, "left_semi").select(rows.columns) if before else rows.where(F.col(key).isNotNull())
+    new.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(batch)
+    if counted.get["rows"]:
+        return batch
+    fs, path = _fs_and_path(spark, batch)
+    fs.delete(path, True)  # written just now, and empty
+    return None
