@@ -43,8 +43,8 @@ ADAPTIVE_RULES = (
     AdaptiveRule("chars_per_word", 4.0, 1.0, below=True),
     AdaptiveRule("dup_lines_share", 4.0, 0.1),
 )
-# Groups of fewer texts follow their whole language.
-LEAST_TEXTS = 100
+# With so many texts, a source's own quartiles weigh as much as those of its language.
+EQUAL_TEXTS = 20
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -111,12 +111,23 @@ def _ratios(quality: Column) -> dict[str, Column]:
     }
 
 
+def _blended(own: Column, whole: Column, q: float) -> Column:
+    """Quantile of a source's sketch, drawn towards that of its language the fewer texts the source has."""
+
+    def quantile(sketch: Column) -> Column:
+        return F.kll_sketch_get_quantile_double(F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch), F.lit(q))
+
+    weight = F.col("texts") / (F.col("texts") + EQUAL_TEXTS)
+    return F.coalesce(weight * quantile(own) + (1 - weight) * quantile(whole), quantile(whole))
+
+
 def adaptive_limits(measured: DataFrame) -> DataFrame:
     """``lang``, ``source`` and a struct ``limits``: for each rule ``<measure>_low`` and ``<measure>_high``.
 
-    Texts that fail the base rules don't count. A source with fewer than 100 texts left takes the
-    limits of its language, whose sketches are merged from those of its sources. Null is a language
-    and a source like any other.
+    Texts that fail the base rules don't count. Limits follow from the quartiles of a source and of its
+    language, whose sketches are merged from those of its sources. The source's own weigh the more
+    the more texts it has, so one text more or less never changes its limits much. Null is a language and a
+    source like any other.
     """
     # Not a filter, which Spark would move below the measures and so compute them once more.
     ratios = {name: F.when(~base_failed(F.col("quality")), value) for name, value in _ratios(F.col("quality")).items()}
@@ -130,9 +141,7 @@ def adaptive_limits(measured: DataFrame) -> DataFrame:
     joined = sketches.join(merged, F.col("lang").eqNullSafe(F.col("of")))
     limits = []
     for r in ADAPTIVE_RULES:
-        sketch = F.when(F.col("texts") < LEAST_TEXTS, F.col(f"all_{r.measure}")).otherwise(F.col(r.measure))
-        sketch = F.when(F.kll_sketch_get_n_double(sketch) > 0, sketch)
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (_blended(F.col(r.measure), F.col(f"all_{r.measure}"), q) for q in (0.25, 0.75))
         reach = r.spread * F.greatest(high - low, F.lit(r.least))
         limits += [(high + reach).alias(f"{r.measure}_high"), (low - reach if r.below else F.lit(None).cast("double")).alias(f"{r.measure}_low")]
     return joined.select("lang", "source", F.struct(*limits).alias("limits"))

@@ -24,10 +24,14 @@ from unitwise.sources.tables import read_table
 
 # Letters that a sign may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e"}
-FILLERS = ".-_*~'`^·"
+FILLERS = ".-_*~'`^·!"
 # Log-probabilities of the channel: a letter as it is, as a lookalike, repeated, or a filler between letters.
 AS_IS, LOOKALIKE, REPEATED, FILLER = 0.0, -1.0, -1.5, -1.0
-LONGEST = 24  # letters of a word that may be in disguise, runs of one letter shortened to two
+LONGEST = 24  # letters of a plain word, where spaced letters are parted into words
+# Characters that are restored together; of a longer word, the best reading so far is kept from there on.
+TOGETHER = 96
+# The letter model covers words in these alphabets (Latin, Greek, Cyrillic), which bounds its size.
+ALPHABETS = re.compile("[a-z\u00df-\u024f\u0370-\u052f]+")
 SPACED = re.compile(r"(?<![^\W_])(?:[^\W_][ .\-*_]{1,2}){3,}[^\W_](?![^\W_])")
 DOUBLE = re.compile(r"(.)\1+")
 EDGES = " .,;:?\"()[]{}<>#%&/\\=…«»“”'*$!|~-_^`+"
@@ -48,7 +52,7 @@ def _letter_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             words.update((text.as_py() or "").lower().split())
         counts: Counter = Counter()
         for word, n in words.items():
-            if word.isalpha():
+            if ALPHABETS.fullmatch(word):
                 padded = f"  {word} "
                 for k in range(len(padded) - 2):
                     counts[padded[k : k + 3]] += n
@@ -73,15 +77,19 @@ class LetterModel:
 
     def restore(self, word: str) -> str:
         """The likeliest plain word behind a disguised one (Viterbi over the last two letters)."""
-        paths = {("  ", ""): (0.0, "")}  # by the last two letters and the character just read
-        for char in word[: 4 * LONGEST]:
+        paths, done = {("  ", ""): (0.0, "")}, []  # by the last two letters and the character just read
+        for nth, char in enumerate(word):
+            if nth and nth % TOGETHER == 0:
+                state, (_, text) = max(paths.items(), key=lambda path: path[1][0])
+                done.append(text)
+                paths = {state: (0.0, "")}
             following: dict[tuple[str, str], tuple[float, str]] = {}
             options = [(letter, LOOKALIKE) for letter in LOOKALIKES.get(char, "")]
             if char.isalpha():
                 options.append((char, AS_IS))
             for (last, read), (score, text) in paths.items():
                 steps = [(last[1] + c, score + cost + self.score(last, c), text + c) for c, cost in options]
-                if char == read and text:
+                if char == read:
                     steps.append((last, score + REPEATED, text))
                 if char in FILLERS or not options:
                     steps.append((last, score + FILLER, text))
@@ -89,7 +97,7 @@ class LetterModel:
                     if value > following.get((state, char), (-math.inf, ""))[0]:
                         following[state, char] = (value, path)
             paths = following
-        return max((score + self.score(last, " "), text) for (last, _), (score, text) in paths.items())[1]
+        return "".join(done) + max((score + self.score(last, " "), text) for (last, _), (score, text) in paths.items())[1]
 
     def divide(self, letters: str) -> list[str]:
         """The likeliest words that letters without spaces are made of."""
@@ -111,16 +119,15 @@ def plain_words(text: str | None, model: LetterModel, known: dict[str, str]) ->
     spaced = {re.sub(r"[\W_]", "", m[0]) if m[0].replace(" ", "").isalpha() else m[0].replace(" ", "") for m in SPACED.finditer(text)}
     found |= spaced
     for letters in spaced:  # may be several words
-        for k in range(0, len(letters), 4 * LONGEST):
-            found.update(model.divide(model.restore(letters[k : k + 4 * LONGEST])))
+        for k in range(0, len(letters), TOGETHER):
+            found.update(model.divide(model.restore(letters[k : k + TOGETHER])))
     out = set()
     for word in found:
         plain = known.get(word)
         if plain is None:
             core = word.strip(EDGES)
             disguised = not core.isalpha() and any(c.isalpha() for c in core) or DOUBLE.search(core)
-            short = disguised and len(DOUBLE.sub(r"\1\1", core)) <= LONGEST
-            plain = model.restore(DOUBLE.sub(r"\1\1", word.strip(".,;:?\"()"))) if short else core
+            plain = model.restore(DOUBLE.sub(r"\1\1", word.strip(".,;:?\"()"))) if disguised else core
             known[word] = plain
         out.add(plain)
     if len(known) > REMEMBERED:
@@ -164,7 +171,7 @@ def _scorer(model, weights) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def letter_model(docs: DataFrame) -> LetterModel:
-    """Language model from all texts. Its size is bounded by the alphabets, not by the corpus."""
+    """Language model from the words of all texts in Latin, Greek or Cyrillic letters."""
     counts = docs.select("text").mapInArrow(_letter_triples, "triple string, n long").groupBy("triple").agg(F.sum("n").alias("n"))
     return LetterModel({r.triple: r.n for r in counts.where("n > 1").toLocalIterator()})
 
