@@ -8,19 +8,26 @@ from pyspark.sql import functions as F
 from unitwise.session import work_dir
 
 
+# The links of a node are dealt to so many tasks.
+PARTS = 16
+
+
 def _towards_minimum(links: DataFrame, larger_only: bool) -> DataFrame:
     """Hang the neighbours of every node on the smallest of them (or on the node, if smaller).
 
     With ``larger_only`` only the neighbours above the node move; otherwise the node itself and
     those below it. Alternating the two keeps connectivity and ends in one star per component.
-    The minimum is a pre-aggregated sum, so a hub with very many links burdens no single task.
+    The minimum is pre-aggregated and then sent to all parts of a node's links, so a hub with very
+    many links burdens no single task.
     """
     if larger_only:
         near = links.select(F.col("a").alias("node"), F.col("b").alias("peer")).union(links.select("b", "a"))
     else:
         near = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("peer"))
     least = near.groupBy("node").agg(F.min("peer").alias("low")).select("node", F.least("node", "low").alias("low"))
-    joined = near.join(least, "node")
+    part = F.pmod(F.xxhash64("peer"), F.lit(PARTS))
+    everywhere = least.withColumn("part", F.explode(F.expr(f"sequence(0L, {PARTS - 1}L)")))
+    joined = near.withColumn("part", part).join(everywhere, ["node", "part"])
     if larger_only:
         moved = joined.where("peer > node").select(F.col("peer").alias("a"), F.col("low").alias("b"))
     else:

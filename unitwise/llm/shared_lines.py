@@ -47,12 +47,14 @@ def _shingles(text: Column) -> Column:
     )[0]
 
 
-def is_copy(text: Column, other: Column) -> Column:
-    """Whether ``other`` holds nearly all lines of ``text``, or the two are near-duplicates."""
+def contents(text: Column) -> Column:
+    """Hashes of a text's distinct lines and shingles."""
+    lines = F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _hash)
+    return F.struct(F.array_distinct(lines).alias("lines"), _shingles(text).alias("shingles"))
+
 
-    def sets(x: Column) -> Column:
-        lines = F.transform(F.filter(F.split(x, "\n"), lambda line: line.rlike(WORD)), _hash)
-        return F.struct(F.array_distinct(lines).alias("lines"), _shingles(x).alias("shingles"))
+def is_copy(text: Column, other: Column) -> Column:
+    """Whether a document with the contents ``other`` has nearly all lines of ``text``, or is its near-duplicate."""
 
     def judge(pair: Column) -> Column:
         a, b = pair["a"], pair["b"]
@@ -60,7 +62,7 @@ def is_copy(text: Column, other: Column) -> Column:
         similar = common >= THRESHOLD * (F.size(a["shingles"]) + F.size(b["shingles"]) - common)
         return similar | (F.size(F.array_intersect(a["lines"], b["lines"])) >= NEARLY_ALL * F.size(a["lines"]))
 
-    return F.exists(F.array(F.struct(sets(text).alias("a"), sets(other).alias("b"))), judge)
+    return F.exists(F.array(F.struct(contents(text).alias("a"), other.alias("b"))), judge)
 
 
 def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
@@ -113,8 +115,10 @@ def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
     has = rows.select(
         F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.length("text").alias("chars"), F.explode(F.transform(lines, _hash)).alias("line")
-    )
-    found = has.join(shared_lines(docs, least_sites), "line").where("id is null or id != keeper")
+    ).withColumn("part", F.pmod(F.xxhash64("id", "hash"), F.lit(PARTS)))
+    # A very common line meets its documents in so many tasks.
+    shared = shared_lines(docs, least_sites).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    found = has.join(shared, ["line", "part"]).where("id is null or id != keeper")
     mostly_common = F.coalesce(F.sum(F.when(F.col("common"), F.col("size"))), F.lit(0)) > MAYBE_COPY * F.max("chars")
     rarest = F.min(F.struct("times", -F.col("size"), "keeper"))["keeper"]
     found = found.groupBy("id", "hash").agg(
@@ -123,10 +127,10 @@ def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     ).checkpoint()
     others = docs.join(found.select(F.col("other").alias("doc_id")).distinct(), "doc_id").groupBy(F.col("doc_id").alias("other"))
     # Documents without another to look at stay out of the join, where they would all meet in one task.
-    looked_up = found.where("other is not null").join(others.agg(F.max("text").alias("other_text")), "other", "left")
+    looked_up = found.where("other is not null").join(others.agg(F.max("text").alias("text")).select("other", contents(F.col("text")).alias("contents")), "other", "left")
     found = looked_up.unionByName(found.where("other is null"), allowMissingColumns=True)
     joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    trims = F.col("shared").isNotNull() & (F.col("other_text").isNull() | ~is_copy(F.col("text"), F.col("other_text")))
+    trims = F.col("shared").isNotNull() & (F.col("contents").isNull() | ~is_copy(F.col("text"), F.col("contents")))
 
     def without(gone: str) -> Column:
         return F.filter(lines, lambda line: ~F.array_contains(gone, _hash(line)))
