@@ -28,21 +28,24 @@ from unitwise.sources.tables import read_table
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps texts that are usual for their source; a null or empty text fails the base rules and goes."""
     return filter_quality(docs)
 
 
 def shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``n_chars`` follows the text where lines went."""
+    """``n_chars`` follows the text where lines went; a null text stays null."""
     left = remove_shared_lines(docs)
     chars = F.when(F.col("n_removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     return left.withColumn("n_chars", chars).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A text without words, or a row without ``doc_id``, resembles nothing and stays."""
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """A null or empty text has no words to hit and stays; so does every document if the benchmark is empty."""
     marked = mark_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return marked.where(~is_contaminated(F.col("contamination"))).select(docs.columns)
 
