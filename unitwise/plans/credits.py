@@ -388,11 +388,16 @@ def project_load_by_term(
     rows = gateway_cohort(transcript, cohort).select(
         "id", "term", "units", in_group(policy.projects).alias("_proj"), is_elective(policy.electives).alias("_te")
     ).where(F.col("_proj") | F.col("_te"))
-    return rows.groupBy("term").agg(
-        F.sum(F.when(F.col("_proj"), F.col("units"))).alias("project_units"),
-        F.sum(F.when(F.col("_te"), F.col("units"))).alias("elective_units"),
-        F.count_distinct(F.when(F.col("_proj"), F.col("id"))).alias("project_students"),
-        F.count_distinct(F.when(F.col("_te"), F.col("id"))).alias("elective_students"),
+    # One row per student and term first: students are then counted without copying rows for each distinct count.
+    per_student = rows.groupBy("term", "id").agg(
+        F.max("_proj").alias("_proj"), F.sum(F.when(F.col("_proj"), F.col("units"))).alias("project_units"),
+        F.max("_te").alias("_te"), F.sum(F.when(F.col("_te"), F.col("units"))).alias("elective_units"),
+    )
+    return per_student.groupBy("term").agg(
+        F.sum("project_units").alias("project_units"),
+        F.sum("elective_units").alias("elective_units"),
+        F.count_if("_proj").alias("project_students"),
+        F.count_if("_te").alias("elective_students"),
     )
 
 

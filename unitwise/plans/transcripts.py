@@ -22,8 +22,8 @@ from unitwise.functions import (
     term_label,
 )
 from unitwise.rules import DEFAULT_CALENDAR, HOME_MAJOR_CODES, SESSIONS, SUMMER_SESSIONS, TermCalendar
-from unitwise.session import child_dir
-from unitwise.sources.tables import publish_table, read_table
+from unitwise.session import child_dir, input_run_dir
+from unitwise.sources.tables import publish_table, read_table, table_path
 
 
 def clean_transcript(raw: DataFrame, *added: Column) -> DataFrame:
@@ -249,12 +249,15 @@ COPY_KEY_EXCLUDED = ("row_no", "pulled_at")
 def duplicate_enrollments(raw: DataFrame) -> DataFrame:
     """Rows that repeat an earlier row in every column but the line number and pull time.
 
-    Values are compared exactly as extracted (no trimming), nulls equal to nulls.
+    Values are compared exactly as extracted (no trimming), nulls equal to nulls. Hashes that occur
+    several times are found first, so only rows that may have a copy are shuffled whole.
     """
     from unitwise.operators.ordering import repeated_rows
 
     keys = [c for c in raw.columns if c not in COPY_KEY_EXCLUDED]
-    rep = repeated_rows(raw.select("row_no", *keys), keys, "row_no")
+    hashed = raw.withColumn("_key", F.xxhash64(*keys))
+    several = hashed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_key")
+    rep = repeated_rows(hashed.join(several, "_key", "left_semi").select("row_no", *keys), keys, "row_no")
     return rep.select("row_no", F.col("first_order").alias("first_row_no"), "occurrence")
 
 
@@ -309,9 +312,12 @@ def ingest_transcript(raw: DataFrame, out_dir: str | None) -> tuple[DataFrame, D
 
 
 def run_transcript_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from unitwise.session import new_run_dir
+    """Ingest the transcript; started again after a stop, it goes on with what is written already.
 
-    clean, _ = ingest_transcript(read_table(spark, tables_dir, "transcript"), new_run_dir(spark, "transcript_ingest"))
+    The target follows from the input, so a changed extract gets a table of its own.
+    """
+    out = input_run_dir(spark, "transcript_ingest", table_path(tables_dir, "transcript"))
+    clean, _ = ingest_transcript(read_table(spark, tables_dir, "transcript"), out)
     return clean
 
 

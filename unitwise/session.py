@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import tempfile
+from hashlib import md5
 import uuid
 
 from pyspark.sql import SparkSession
 
+from unitwise import __version__
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -58,6 +61,19 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
+def input_run_dir(spark: SparkSession, job: str, path: str) -> str:
+    """The folder under the work folder for a job on the files at ``path`` as they are now.
+
+    It stays the same until files are added, removed or written anew, so a job that was stopped finds
+    what it has finished, and never takes it for the result of other input.
+    """
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    size, found = fs.getContentSummary(p), fs.getFileStatus(p)
+    state = f"{found.getPath()} {size.getLength()} {size.getFileCount()} {found.getModificationTime()} {__version__}"
+    return f"{work_dir(spark)}/{job}/run-{md5(state.encode()).hexdigest()}"
+
+
 def child_dir(parent: str | None, name: str) -> str | None:
     """``parent/name``, or None when there is no parent folder."""
     return None if parent is None else f"{parent.rstrip('/')}/{name}"
