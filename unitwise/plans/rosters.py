@@ -200,6 +200,26 @@ def project_enrollment_counts(roster: DataFrame, project_info: DataFrame) -> Dat
     )
 
 
+def advisor_names(advisors: str = "advisors") -> Column:
+    """Distinct names of a text such as 'Lee, Ann; Cho, Bo'; blank ones don't count."""
+    return F.array_distinct(F.filter(F.transform(F.split(advisors, ";"), trim_ws), lambda name: name != ""))
+
+
+def advisor_load(roster: DataFrame, project_info: DataFrame) -> DataFrame:
+    """Projects and students of each advisor per class, shared projects divided among their advisors.
+
+    A place is a distinct login, project and advisors text of a class. It counts once for each of its
+    advisors in ``students``, and in equal parts in ``load``. An advisor without places has zeros.
+    """
+    directory = project_directory(project_info).select("class", "project", F.explode(advisor_names()).alias("advisor"))
+    directory = directory.withColumn("class", _map_expr({v: k for k, v in ROSTER_TO_DIRECTORY.items()}, F.col("class")))
+    projects = directory.groupBy("class", "advisor").agg(F.count_distinct("project").alias("projects"))
+    places = roster_with_projects(roster, project_info).where("project IS NOT NULL").select("class", normalize_key("login").alias("login"), "project", "advisors").distinct()
+    named = places.select("class", "login", (1 / F.size(advisor_names())).alias("part"), F.explode(advisor_names()).alias("advisor"))
+    load = named.groupBy("class", "advisor").agg(F.count_distinct("login").alias("students"), F.sum("part").alias("load"))
+    return projects.join(load, ["class", "advisor"], "left").fillna(0, ["students", "load"])
+
+
 # ---------------------------------------------------------------- pasted lists and names
 
 def missing_work_names(pasted_lines: DataFrame, list_name: str = MISSING_WORK_LIST) -> DataFrame:
@@ -299,6 +319,10 @@ def run_roster_with_projects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return roster_with_projects(*_read(spark, tables_dir, "roster", "project_info"))
 
 
+def run_advisor_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return advisor_load(*_read(spark, tables_dir, "roster", "project_info"))
+
+
 def run_gradebook_roster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gradebook_roster(*_read(spark, tables_dir, "gradebook", "roster", "project_info"))
 
@@ -372,6 +396,17 @@ PROJECT_DIRECTORY_SQL = "WITH " + _DIRECTORY + " SELECT class, code, project, ad
 
 ROSTER_WITH_PROJECTS_SQL = "WITH " + _ROSTER_PROJECTS + " SELECT * FROM rwp"
 
+ADVISOR_LOAD_SQL = "WITH " + _ROSTER_PROJECTS + """,
+named AS (SELECT advisors, list_distinct(list_filter(list_transform(string_split(advisors, ';'), lambda x: trim(x)), lambda x: x <> '')) AS names
+          FROM (SELECT DISTINCT advisors FROM project_info WHERE advisors IS NOT NULL)),
+d AS (SELECT 'MAE' || class AS class, project, unnest(names) AS advisor FROM directory JOIN named USING (advisors)),
+p AS (SELECT DISTINCT class, upper(trim(login)) AS login, project, advisors FROM rwp WHERE project IS NOT NULL),
+l AS (SELECT class, login, 1.0 / len(names) AS part, unnest(names) AS advisor FROM p JOIN named USING (advisors)),
+s AS (SELECT class, advisor, count(DISTINCT login) AS students, sum(part) AS load FROM l GROUP BY 1, 2)
+SELECT class, advisor, count(DISTINCT project) AS projects, coalesce(any_value(students), 0) AS students, coalesce(any_value(load), 0) AS load
+FROM d LEFT JOIN s USING (class, advisor) GROUP BY 1, 2
+"""
+
 GRADEBOOK_ROSTER_SQL = "WITH " + _GRADEBOOK_ROSTER + " SELECT * FROM gr"
 
 ROSTER_RECONCILIATION_SQL = "WITH " + _DIRECTORY + ",\n" + _GRADES + """,
