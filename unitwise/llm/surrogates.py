@@ -159,7 +159,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     found = docs.select(
         F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), F.posexplode(F.regexp_extract_all("text", _entities(F.col("text")), F.lit(0))).alias("at", "found")
     ).withColumn("kind", _kind(F.col("found")))
-    found = _same_person(found.withColumn("value", _canonical(F.col("kind"), F.col("found"))).distinct()).checkpoint()
+    found = found.withColumn("value", _canonical(F.col("kind"), F.col("found"))).distinct().checkpoint()
+    found = _same_person(found).checkpoint()
     surrogates = assign_surrogates(found.select("kind", "value"), key)
     shaped = found.join(surrogates, ["kind", "value"]).select(
         "id", "hash", "at", _in_form_of(F.col("kind"), F.col("found"), F.col("surrogate")).alias("new")
