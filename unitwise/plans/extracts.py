@@ -59,11 +59,11 @@ def extract_quality_report(transcript: DataFrame, majors: DataFrame) -> DataFram
     counts["repeated_row"] = F.sum(F.col("n") - 1)
     counts["changing_degree_term"] = F.when(F.min("degterm") < F.max("degterm"), F.sum("n")).otherwise(0)
     per_student = groups.groupBy("id").agg(*[c.alias(name) for name, c in counts.items()])
-    totals = per_student.agg(*[
-        F.struct(F.lit(name).alias("check"), F.coalesce(F.sum(name), F.lit(0)).alias("rows"), F.count_if(F.col(name) > 0).alias("students")).alias(name)
-        for name in counts
-    ])
-    return totals.select(F.inline(F.array(*counts)))
+    found = F.array(*[F.struct(F.lit(name).alias("check"), F.col(name).alias("rows"), F.lit(1).alias("students")) for name in counts])
+    found = per_student.select(F.inline(F.filter(found, lambda x: x["rows"] > 0)))
+    # Every check is listed, with or without a find.
+    listed = transcript.sparkSession.createDataFrame([(name, 0, 0) for name in counts], "check string, rows long, students int")
+    return found.unionByName(listed).groupBy("check").agg(F.sum("rows").alias("rows"), F.sum("students").alias("students"))
 
 
 def run_extract_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
