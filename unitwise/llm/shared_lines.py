@@ -49,56 +49,80 @@ def _shingles(text: Column) -> Column:
 
 def contents(text: Column) -> Column:
     """Hashes of a text's distinct lines and shingles."""
-    lines = F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _hash)
-    return F.struct(F.array_distinct(lines).alias("lines"), _shingles(text).alias("shingles"))
+    return F.struct(_line_set(text).alias("lines"), _shingles(text).alias("shingles"))
+
+
+def _line_set(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _hash))
 
 
 def is_copy(text: Column, other: Column) -> Column:
     """Whether a document with the contents ``other`` has nearly all lines of ``text``, or is its near-duplicate."""
 
-    def judge(pair: Column) -> Column:
-        a, b = pair["a"], pair["b"]
-        common = F.size(F.array_intersect(a["shingles"], b["shingles"]))
-        similar = common >= THRESHOLD * (F.size(a["shingles"]) + F.size(b["shingles"]) - common)
-        return similar | (F.size(F.array_intersect(a["lines"], b["lines"])) >= NEARLY_ALL * F.size(a["lines"]))
+    def has_lines(pair: Column) -> Column:
+        return F.size(F.array_intersect(pair["a"], pair["b"])) >= NEARLY_ALL * F.size(pair["a"])
 
-    return F.exists(F.array(F.struct(contents(text).alias("a"), other.alias("b"))), judge)
+    def similar(pair: Column) -> Column:
+        common = F.size(F.array_intersect(pair["a"], pair["b"]))
+        return common >= THRESHOLD * (F.size(pair["a"]) + F.size(pair["b"]) - common)
 
+    def pair(a: Column, b: Column) -> Column:
+        return F.array(F.struct(a.alias("a"), b.alias("b")))
 
-def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
-    """Hashes of the lines of ``docs(doc_id, text, source)`` that ``least_sites`` sources have; two, for long lines.
+    # Shingles cost the most, and most copies are told by their lines.
+    return F.exists(pair(_line_set(text), other["lines"]), has_lines) | F.exists(pair(_shingles(text), other["shingles"]), similar)
 
-    Returns ``line``, ``keeper`` (the smallest ``doc_id`` that has it), ``times`` (how often it occurs),
-    ``size`` (its characters) and ``common`` (whether ``least_sites`` have it). White space at a line's ends doesn't count, nor do lines without a
-    word. Null is a source of its own.
+
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """Each place of a line that two sites or more have, so that texts are searched for lines only twice.
+
+    Returns the document's ``id``, ``hash`` (of its text), ``chars`` and ``site``, and the line's ``line``,
+    ``keeper``, ``times`` and ``size`` as in ``shared_lines``. ``part`` splits a very common line.
     """
     work_dir(docs.sparkSession)
     site = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
-    lines = docs.select("doc_id", site.alias("site"), F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.where(F.col("text").rlike(WORD)).select(
-        "doc_id", "site", _hash(F.col("text")).alias("line"), F.length(_trim(F.col("text"))).alias("size")
-    )
-    # A line of one site needs no sketch; that leaves out nearly all.
-    spread = lines.groupBy("line").agg(
-        F.min("doc_id").alias("keeper"), F.count("*").alias("times"), F.max("size").alias("size"), F.min("site").alias("low"), F.max("site").alias("high")
-    )
-    spread = spread.where("low != high").drop("low", "high").checkpoint()
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))
-    parts = spread.select("line").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    texts = docs.select(F.col("doc_id").alias("id"), site.alias("site"), "text")
+
+    def lines(*columns: str) -> DataFrame:
+        split = texts.withColumns({"hash": F.xxhash64("text"), "chars": F.length("text")}).select("id", "site", *columns, F.explode(F.split("text", "\n")).alias("text"))
+        return split.where(F.col("text").rlike(WORD)).withColumn("line", _hash(F.col("text")))
+
+    # A line of one site can't be shared; that leaves out nearly all.
+    spread = lines().groupBy("line").agg(
+        F.min("id").alias("keeper"), F.count("*").alias("times"), F.max(F.length(_trim(F.col("text")))).alias("size"),
+        F.min("site").alias("low"), F.max("site").alias("high"),
+    ).where("low != high").drop("low", "high")
+    spread = spread.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    places = lines("hash", "chars").drop("text").withColumn("part", F.pmod(F.xxhash64("id", "hash"), F.lit(PARTS)))
+    return places.join(spread, ["line", "part"]).checkpoint()
+
+
+def _shared(repeated: DataFrame, least_sites: int) -> DataFrame:
     sketches = (
-        lines.withColumn("part", part).join(parts, ["line", "part"])
-        .groupBy("line", "part").agg(F.hll_sketch_agg("site", SKETCH_LOG2).alias("sketch"))
-        .groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"))
-        .checkpoint()
+        repeated.groupBy("line", "part")
+        .agg(F.hll_sketch_agg("site", SKETCH_LOG2).alias("sketch"), F.first(F.struct("keeper", "times", "size")).alias("about"))
+        .groupBy("line").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sites"), F.first("about").alias("about"))
+        .select("line", "about.*", "sites").checkpoint()
     )
-    near = sketches.where(F.col("sites").between(int(least_sites * (1 - NEAR)), int(least_sites * (1 + NEAR)) + 1))
+    low, high = int(least_sites * (1 - NEAR)), int(least_sites * (1 + NEAR)) + 1
+    near = sketches.where(F.col("sites").between(low, high)).select("line")
     exact = (
-        lines.select("line", "site").distinct().join(near.select("line"), "line", "left_semi")
-        .groupBy("line").count().where(F.col("count") >= least_sites).select("line")
+        repeated.select("line", "site").distinct().join(near, "line", "left_semi")
+        .groupBy("line").count().where(F.col("count") >= least_sites).select("line", F.lit(True).alias("enough"))
     )
-    clear = sketches.where(F.col("sites") > int(least_sites * (1 + NEAR)) + 1).select("line")
-    common = clear.union(exact).withColumn("common", F.lit(True))
-    return spread.join(common, "line", "left").fillna(False, ["common"]).where(F.col("common") | (F.col("size") >= LONG_LINE))
+    common = (F.col("sites") > high) | F.coalesce("enough", F.lit(False))
+    shared = sketches.join(exact, "line", "left").select("line", "keeper", "times", "size", common.alias("common"))
+    return shared.where(F.col("common") | (F.col("size") >= LONG_LINE))
+
+
+def shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
+    """Hashes of the lines of ``docs(doc_id, text, source)`` that ``least_sites`` sources have; two, for long lines.
+
+    Returns ``line``, ``keeper`` (the smallest ``doc_id`` that has it), ``times`` (how often it occurs),
+    ``size`` (its characters) and ``common`` (whether ``least_sites`` have it). White space at a line's ends doesn't count, nor do lines without a
+    word. Null is a source of its own.
+    """
+    return _shared(_repeated_lines(docs), least_sites)
 
 
 def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> DataFrame:
@@ -111,14 +135,10 @@ def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     columns, and repeated rows, stay.
     """
     docs = docs.drop("n_removed")
-    lines = F.split("text", "\n")
-    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    has = rows.select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.length("text").alias("chars"), F.explode(F.transform(lines, _hash)).alias("line")
-    ).withColumn("part", F.pmod(F.xxhash64("id", "hash"), F.lit(PARTS)))
+    repeated = _repeated_lines(docs)
     # A very common line meets its documents in so many tasks.
-    shared = shared_lines(docs, least_sites).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
-    found = has.join(shared, ["line", "part"]).where("id is null or id != keeper")
+    shared = _shared(repeated, least_sites).select("line", "common", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")).alias("part"))
+    found = repeated.join(shared, ["line", "part"]).where("id is null or id != keeper")
     mostly_common = F.coalesce(F.sum(F.when(F.col("common"), F.col("size"))), F.lit(0)) > MAYBE_COPY * F.max("chars")
     rarest = F.min(F.struct("times", -F.col("size"), "keeper"))["keeper"]
     found = found.groupBy("id", "hash").agg(
@@ -129,14 +149,17 @@ def remove_shared_lines(docs: DataFrame, least_sites: int = LEAST_SITES) -> Data
     # Documents without another to look at stay out of the join, where they would all meet in one task.
     looked_up = found.where("other is not null").join(others.agg(F.max("text").alias("text")).select("other", contents(F.col("text")).alias("contents")), "other", "left")
     found = looked_up.unionByName(found.where("other is null"), allowMissingColumns=True)
-    joined = rows.join(found, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
-    trims = F.col("shared").isNotNull() & (F.col("contents").isNull() | ~is_copy(F.col("text"), F.col("contents")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("key"), F.xxhash64("text").alias("text_hash"))
+    joined = rows.join(found, F.col("key").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
+    text = F.col("row")["text"]
+    lines = F.split(text, "\n")
+    trims = F.col("shared").isNotNull() & (F.col("contents").isNull() | ~is_copy(text, F.col("contents")))
 
     def without(gone: str) -> Column:
         return F.filter(lines, lambda line: ~F.array_contains(gone, _hash(line)))
 
     left = F.when(trims, without("shared")).when(~F.col("mostly_common"), without("common"))
-    joined = joined.select("row", "text", left.alias("left"))
+    joined = joined.select("row", left.alias("left"))
     row = F.when(F.col("left").isNotNull(), F.col("row").withField("text", F.array_join("left", "\n"))).otherwise(F.col("row")).alias("row")
     n_removed = F.when(F.col("left").isNotNull(), F.size(lines) - F.size("left")).otherwise(0)
     return joined.select(row, n_removed.alias("n_removed")).select("row.*", "n_removed")
