@@ -10,11 +10,11 @@ import pytest
 import unitwise.plans
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
-# Global aggregates (a term spine's bounds, survey-wide means, an overall mean) and small
+# Global aggregates (a term spine's bounds, the latest year, a cohort's size, survey-wide means, an overall mean) and small
 # ranked tables of categories reach one partition after partial aggregation; nothing else may.
 SINGLE_PARTITION_ALLOWED = {
     "share_overall_mean", "category_order", "enrollment_overrides", "enrollment_series", "fill_term_gaps",
-    "workload_means", "segment_filter",
+    "workload_means", "segment_filter", "entry_class_progress", "elective_pairs", "project_enrollment_forecast",
 }
 
 
