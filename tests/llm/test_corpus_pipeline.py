@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from unitwise.llm import byte_pairs
 
 WORDS = "river mill boat weather trade winter harvest stone bridge market candle garden letter music window".split()
 BANNER = "all rights to these pages belong to the people who wrote them and nobody may sell a copy of them without asking first please"
@@ -49,3 +51,15 @@ def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_long_texts_are_encoded_and_decoded_in_small_parts(spark):
+    texts = [("boat weather " * 40_000)[: 400_000 + k] for k in range(12)] + [None, ""]
+    tokens = byte_pairs.read_ranks(spark, byte_pairs.default_vocabulary())
+    merger = spark.sparkContext.broadcast(byte_pairs.Merger(tokens))
+    encoded = list(byte_pairs._encoder(merger)(iter([pa.record_batch({"text": pa.array(texts)})])))
+    assert max(part.column("text").nbytes for part in encoded) < 2_200_000
+    whole = pa.Table.from_batches(encoded).combine_chunks().to_batches()
+    decoded = list(byte_pairs._decoder(spark.sparkContext.broadcast(tokens))(iter(whole)))
+    assert max(part.column("token_ids").nbytes for part in decoded) < 2_200_000
+    assert [x for part in decoded for x in part.column("decoded").to_pylist()] == [(t or "").encode() for t in texts]

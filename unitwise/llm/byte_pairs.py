@@ -38,8 +38,8 @@ _WORDS = regex.compile(SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").repl
 _PIECES = re.compile(r" (?=\S)")
 # A space between white space, or behind it at a text's end.
 _WIDE_SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\p{Z}] (?:[\s\v\x{1c}-\x{1f}\x{85}\p{Z}]|$)"
-# Bytes of text whose new pieces are encoded together, and pieces that a worker remembers after that.
-TOGETHER, REMEMBERED = 8 << 20, 200_000
+# Bytes of text or ids that a worker handles and hands on at once, and pieces that it remembers after that.
+TOGETHER, REMEMBERED = 2 << 20, 200_000
 NONE = np.int64(1) << 62
 
 
@@ -171,17 +171,22 @@ def _cut(text: str, wide: bool) -> list[str]:
     return _PIECES.split(text) if wide else text.split(" ")
 
 
+def _parts(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in parts of at most ``TOGETHER`` bytes in ``column``, or of one row: rows can be of any size."""
+    until = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    begin = 0
+    while begin < len(batch):
+        before = until[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(until, before + TOGETHER, "right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def _encoder(merger) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, ids, begin = batch.column("text"), [], 0
-            until = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            while begin < len(texts):
-                before = until[begin - 1] if begin else 0
-                end = max(begin + 1, int(np.searchsorted(until, before + TOGETHER, "right")))
-                ids += merger.value.encode_texts(texts.slice(begin, end - begin))
-                begin = end
-            yield batch.append_column("token_ids", pa.array(ids, pa.binary()))
+            for part in _parts(batch, "text"):
+                yield part.append_column("token_ids", pa.array(merger.value.encode_texts(part.column("text")), pa.binary()))
 
     return encode
 
@@ -190,11 +195,12 @@ def _decoder(tokens) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = tokens.value
         for batch in batches:
-            out = [
-                None if ids is None else b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                for ids in (x.as_py() for x in batch.column("token_ids"))
-            ]
-            yield batch.append_column("decoded", pa.array(out, pa.binary()))
+            for part in _parts(batch, "token_ids"):
+                out = [
+                    None if ids is None else b"".join(map(table.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                    for ids in (x.as_py() for x in part.column("token_ids"))
+                ]
+                yield part.append_column("decoded", pa.array(out, pa.binary()))
 
     return decode
 
