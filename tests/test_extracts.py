@@ -2,8 +2,12 @@
 
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.transcripts import raw_transcript
 from unitwise.plans.extracts import extract_quality_report, update_stored_extract
+from unitwise.sources import tables
 from unitwise.sources.tables import SCHEMAS, add_new_rows, read_batches, stored_batches
 
 
@@ -38,6 +42,27 @@ def test_rows_without_a_key_are_left_out_and_no_rows_store_nothing(spark, scratc
     assert add_new_rows(scratch, rows.limit(0), "row_no") is None
 
 
+@pytest.mark.parametrize("pages", [0, tables.MAX_KEY_PAGES])
+def test_each_new_number_is_stored_once_however_far_apart(spark, scratch, monkeypatch, pages):
+    monkeypatch.setattr(tables, "MAX_KEY_PAGES", pages)
+    numbers = [*range(-70, 70), *range(32_700, 32_840), 65_536, 65_537, -32_768, -32_769, 1 << 40, -(1 << 40)]
+    rows = spark.createDataFrame([(n, f"line {n}") for n in numbers], "n long, line string")
+    add_new_rows(scratch, rows.where("n % 3 = 0"), "n")
+    assert add_new_rows(scratch, rows, "n") and add_new_rows(scratch, rows, "n") is None
+    assert sorted(read_batches(spark, stored_batches(spark, scratch), rows.schema).collect()) == sorted(rows.collect())
+
+
+def test_stored_rows_are_found_without_shuffling_whole_rows(spark, scratch):
+    rows = spark.range(1000).select(F.col("id").alias("n"), F.lit("text").alias("line"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a table too large to send around
+    try:
+        plan = tables._without_stored(rows, rows.where("n < 500").select("n"), "n")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_faults_are_counted_in_rows_and_students(spark):
     majors = spark.createDataFrame([("277", "Mechanical"), ("279", "Aerospace")], "code string, title string")
     rows = raw_transcript(spark, [
