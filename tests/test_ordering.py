@@ -1,11 +1,14 @@
 """Occurrence numbers and first rows: bucketed computation equals brute force for every bucket width."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.transcripts import raw_transcript
 from unitwise.operators.ordering import first_per_key, occurrence_counts, ordinal_within_group, repeated_rows
+from unitwise.plans.transcripts import duplicate_enrollments
 
 
 def _rows(seed):
@@ -67,3 +70,14 @@ def test_top_per_group_matches_brute_force(spark, spread):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:3]
         want.update({(g, i + 1): r[2] for i, r in enumerate(ranked)})
     assert got == want
+
+
+def test_copies_of_enrollments_are_found_by_numbers_alone(spark, capsys):
+    rows = [{"id": 1, "majcd2": "277", "majcd3": None}, {"id": 1, "majcd2": None, "majcd3": "277"}, {"id": 1, "majcd2": "277", "majcd3": None}]
+    copies = duplicate_enrollments(raw_transcript(spark, rows))
+    first, _, third = [r.row_no for r in raw_transcript(spark, rows).collect()]
+    assert [tuple(r) for r in copies.collect()] == [(third, first, 2)]
+    capsys.readouterr()
+    copies.explain("formatted")
+    shuffled = re.findall(r"\) Exchange\s*\nInput[^:]*: (.*)", capsys.readouterr().out)
+    assert shuffled and not any(re.search("majcd|grade", columns) for columns in shuffled)
