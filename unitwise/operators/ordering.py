@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,19 @@ from pyspark.sql import functions as F
 # Rows of one bucket: the order column is unique, so a bucket of this width holds at most
 # this many rows, whatever the size of the group.
 DEFAULT_BUCKET_WIDTH = 1 << 20
+# Rows that one task groups, where nearly every row is a group of its own.
+ROWS_PER_TASK = 500_000
+
+
+def deal_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` with the rows of each key in one task, and more tasks the more rows there are.
+
+    For aggregates whose groups are nearly as many as the rows: combining rows before they are shuffled would
+    only fill memory. ``df`` is counted first, which reads no column of a Parquet table. A table that one task
+    can group stays as it is.
+    """
+    tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    return df.repartition(tasks, *keys) if tasks > 1 else df
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Column, values: Sequence[str]) -> DataFrame:
