@@ -23,8 +23,8 @@ from unitwise.llm.decontamination import is_contaminated, mark_contamination
 from unitwise.llm.near_duplicates import drop_near_duplicates
 from unitwise.llm.quality import filter_quality
 from unitwise.llm.shared_lines import remove_shared_lines
-from unitwise.session import work_dir
-from unitwise.sources.tables import read_table
+from unitwise.session import new_run_dir, work_dir
+from unitwise.sources.tables import publish_table, read_table
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,8 +51,13 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with ``token_ids`` and ``n_tokens``, and whether decoding gives the text back."""
-    decoded = decode_tokens(encode_texts(docs, default_vocabulary()), default_vocabulary())
+    """The documents with ``token_ids`` and ``n_tokens``, and whether decoding gives the text back.
+
+    The encoded rows are stored before they are decoded: in one go, every task would keep two Python workers
+    in memory, one with the encoder's tables and one with the decoder's.
+    """
+    encoded = publish_table(encode_texts(docs, default_vocabulary()), new_run_dir(spark, "token_ids"))
+    decoded = decode_tokens(encoded, default_vocabulary())
     exact = F.col("decoded") == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     return decoded.withColumns({"n_tokens": (F.octet_length("token_ids") / 4).cast("long"), "round_trip": exact}).drop("text", "decoded")
 

@@ -47,6 +47,13 @@ def test_tokens_give_the_texts_back(result):
     assert all(r.round_trip and r.n_tokens == len(np.frombuffer(r.token_ids, "<u4")) > 0 for r in left.values())
 
 
+def test_a_task_needs_one_python_worker_at_a_time(spark):
+    docs = spark.createDataFrame([(1, "boat weather", "en", "site", 12)], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.tokens(spark, docs, "")
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    assert found.first().round_trip
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
